@@ -109,15 +109,27 @@ def iso_utc_text(ts) -> Column:
 
 
 def format_percent(c) -> Column:
-    """Fraction as a percentage with two decimals: 0.5 gives '50.00%'."""
-    return F.concat(F.format_number(col_of(c) * F.lit(100.0), "0.00"), F.lit("%"))
+    """Fraction as a percentage with two decimals: 0.5 gives '50.00%'.
+
+    ``format_number`` rounds half-even from the exact binary value of the double
+    (0.50025 gives '50.02%'); its thousands separators are removed.
+    """
+    return F.concat(F.regexp_replace(F.format_number(col_of(c) * F.lit(100.0), 2), ",", ""), F.lit("%"))
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def tokens(c) -> Column:
-    """Lower-cased word tokens ([A-Za-z0-9]+ matches) of a text; an empty array for null."""
+    """Lower-cased word tokens ([A-Za-z0-9]+ matches) of a text; an empty array for null.
+
+    Tokens are ASCII, so an ASCII ``translate`` lower-cases them exactly and
+    stays clear of the Unicode case-mapping tables ``lower`` loads.
+    """
     return F.transform(
         F.regexp_extract_all(F.coalesce(col_of(c), F.lit("")), F.lit(TOKEN_RE), 0),
-        lambda w: F.lower(w),
+        lambda w: F.translate(w, _UPPER, _LOWER),
     )
 
 

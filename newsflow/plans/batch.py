@@ -236,8 +236,11 @@ def replay_topic_into_store(spark: SparkSession, folder: str, model=None) -> Dat
     rows win per id and ids it does not produce keep their stored cells.
     """
     prepare(spark)
-    existing = st.store_view(tables.store_puts(spark, folder)).select(
-        *[c for c in ls_store_columns()], F.lit(0).cast("long").alias("offset")
+    cells = st.decoded_view(st.latest_cells(tables.store_puts(spark, folder)))
+    existing = cells.select(
+        *[tx.number_or_zero(c).alias(c) if c == "prediction_confidence" else F.col(c)
+          for c in ls_store_columns()],
+        F.lit(0).cast("long").alias("offset"),
     )
     store = KeyedStore(spark, new_work_dir(spark, "replay-store"))
     store.upsert(existing, run=0, batch_id=0)
