@@ -82,7 +82,11 @@ def store_view(puts: DataFrame, cells: list[str] | None = None) -> DataFrame:
     give 0); ``ingested_at_dt`` parsed from ``ingested_at`` (null when unreadable).
     """
     cells = list(STORE_CELLS if cells is None else cells)
-    v = decoded_view(latest_cells(puts, cells), cells)
+    return typed_view(decoded_view(latest_cells(puts, cells), cells))
+
+
+def typed_view(v: DataFrame) -> DataFrame:
+    """Type a decoded view (see :func:`decoded_view`): normalised label, numbers and parsed time."""
     out = []
     for c in v.columns:
         if c == "prediction_label":
