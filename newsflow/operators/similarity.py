@@ -55,9 +55,14 @@ def duplicate_titles(titles: DataFrame) -> DataFrame:
 
 def token_sets(titles: DataFrame, min_tokens: int = 3) -> DataFrame:
     """Distinct token sets (sorted arrays) with the ids sharing each, for titles with enough tokens."""
+    from newsflow.session import work_root
+
+    work_root(titles.sparkSession)
     s = titles.select("id", tx.token_set("title").alias("toks")).filter(F.size("toks") >= min_tokens)
     # The least id of a set names it; an id has one title, so names are unique.
-    return s.groupBy("toks").agg(F.collect_list("id").alias("ids"), F.min("id").alias("set_id"))
+    # Checkpointed: both the similarity join and the id expansion read the sets,
+    # and neither should merge the store's put log again.
+    return s.groupBy("toks").agg(F.collect_list("id").alias("ids"), F.min("id").alias("set_id")).checkpoint()
 
 
 def _similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -102,35 +107,36 @@ def near_duplicate_pairs(titles: DataFrame, threshold: float = 0.8, min_tokens:
     ).filter(F.col("id_a") != F.col("id_b"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 50, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation.
+def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+    """Connected components of an undirected graph by min-label propagation with pointer jumping.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type. Returns ``node, component``
-    where component is the least node of the component. Each round is a join
-    and an aggregate; lineage is cut with ``checkpoint()`` every few rounds.
+    where component is the least node of the component. The edge list is
+    checkpointed once (into ``spark.checkpoint.dir``) so rounds never recompute
+    the join that produced it; each round is a join and an aggregate over the
+    edges, and its labels are checkpointed too, so a lost executor only costs
+    the current round and the plan stays one round deep.
     """
     from newsflow.session import work_root
 
     work_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("comp")).withColumnRenamed("src", "node")
-    for i in range(max_iterations):
+    both = edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ).filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("comp")) \
+        .withColumnRenamed("src", "node").checkpoint()
+    for _ in range(max_iterations):
         # Each node takes the least label among itself and its neighbours.
         nbr = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("comp").alias("nc"))
         new = labels.join(nbr.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("comp", F.coalesce("nc", "comp")).alias("comp")
-        )
-        # Shortcut: jump to the label's own label (pointer jumping) to shorten chains.
-        hop = new.join(new.select(F.col("node").alias("comp"), F.col("comp").alias("c2")), "comp", "left").select(
-            "node", F.least("comp", F.coalesce("c2", "comp")).alias("comp")
+            "node", F.least("comp", F.coalesce("nc", "comp")).alias("comp"), F.col("comp").alias("old"),
         )
-        if (i + 1) % checkpoint_every == 0:
-            hop = hop.checkpoint()
-        else:
-            hop = hop.persist()
-        changed = hop.join(labels.withColumnRenamed("comp", "old"), "node").filter(F.col("comp") != F.col("old")).limit(1).count()
-        labels = hop
-        if changed == 0:
+        # Pointer jumping: take the label's own label, which halves label chains each round.
+        hop = new.join(
+            new.select(F.col("node").alias("comp"), F.col("comp").alias("c2")), "comp", "left"
+        ).select("node", F.least("comp", F.coalesce("c2", "comp")).alias("comp"), "old").checkpoint()
+        labels = hop.select("node", "comp")
+        if hop.filter(F.col("comp") != F.col("old")).isEmpty():
             break
     return labels.withColumnRenamed("comp", "component")
 
