@@ -41,12 +41,41 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "newsf
     return spark
 
 
+SHIPPED_CONF = "spark.newsflow.shipped"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs rely on (UTC times) to any session."""
+    """Apply the session settings the jobs rely on (UTC times) and ship the package to the workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``newsflow`` importable in every Python worker, once per application.
+
+    Python UDFs, ``mapInPandas`` and Python data sources import this package
+    inside tasks. The package is zipped into the work folder and added with
+    ``addPyFile`` (what ``--py-files`` does at submit time), unless a previous
+    call in this application already did.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.getLocalProperty(SHIPPED_CONF) == "1" or spark.conf.get(SHIPPED_CONF, "0") == "1":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_root(spark), f"newsflow-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    spark.conf.set(SHIPPED_CONF, "1")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
