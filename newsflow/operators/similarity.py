@@ -53,21 +53,30 @@ def duplicate_titles(titles: DataFrame) -> DataFrame:
     return g.filter(F.col("ids") >= 2)
 
 
-def token_sets(titles: DataFrame, min_tokens: int = 3) -> DataFrame:
-    """Distinct token sets (sorted arrays) with the ids sharing each, for titles with enough tokens."""
+def token_sets(titles: DataFrame, min_tokens: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Distinct token sets of titles with enough tokens, and the ids holding each.
+
+    Returns ``(sets, members)``: ``sets`` has one row per distinct sorted token
+    array (``toks``, ``set_id`` = its least id, ``n``), ``members`` maps every
+    id to its ``set_id``. Ids are never gathered into one row, so a headline
+    reposted under millions of ids stays spread over tasks; the join that
+    names each id's set is left to AQE's skew handling. Both are checkpointed:
+    the similarity join and the id expansion read them, and neither should
+    merge the store's put log again.
+    """
     from newsflow.session import work_root
 
     work_root(titles.sparkSession)
     s = titles.select("id", tx.token_set("title").alias("toks")).filter(F.size("toks") >= min_tokens)
     # The least id of a set names it; an id has one title, so names are unique.
-    # Checkpointed: both the similarity join and the id expansion read the sets,
-    # and neither should merge the store's put log again.
-    return s.groupBy("toks").agg(F.collect_list("id").alias("ids"), F.min("id").alias("set_id")).checkpoint()
+    sets = s.groupBy("toks").agg(F.min("id").alias("set_id"), F.size(F.first("toks")).alias("n")).checkpoint()
+    members = s.join(sets.select("toks", "set_id"), "toks").select("id", "set_id").checkpoint()
+    return sets, members
 
 
 def _similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of distinct token sets with Jaccard >= threshold (set_a < set_b), exact."""
-    tok = sets.select("set_id", F.size("toks").alias("n"), F.posexplode("toks").alias("i", "token"))
+    tok = sets.select("set_id", "n", F.explode("toks").alias("token"))
     freq = tok.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = tok.join(freq, "token").select(
         "set_id", "n", "token", F.struct("df", "token").alias("o")
@@ -83,23 +92,26 @@ def _similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         (F.col("set_a") < F.col("set_b"))
         & (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
     ).select("set_a", "set_b").distinct()
-    sa = sets.select(F.col("set_id").alias("set_a"), F.col("toks").alias("t_a"), F.col("ids").alias("ids_a"))
-    sb = sets.select(F.col("set_id").alias("set_b"), F.col("toks").alias("t_b"), F.col("ids").alias("ids_b"))
+    sa = sets.select(F.col("set_id").alias("set_a"), F.col("toks").alias("t_a"))
+    sb = sets.select(F.col("set_id").alias("set_b"), F.col("toks").alias("t_b"))
     j = cand.join(sa, "set_a").join(sb, "set_b").withColumn(
         "jaccard",
         F.size(F.array_intersect("t_a", "t_b")) / F.size(F.array_union("t_a", "t_b")),
     )
-    return j.filter(F.col("jaccard") >= F.lit(threshold))
+    return j.filter(F.col("jaccard") >= F.lit(threshold)).select("set_a", "set_b", "jaccard")
 
 
 def near_duplicate_pairs(titles: DataFrame, threshold: float = 0.8, min_tokens: int = 3) -> DataFrame:
-    """Id pairs (id_a < id_b) whose title token sets have Jaccard >= threshold, with the Jaccard."""
-    sets = token_sets(titles, min_tokens)
-    cross = _similar_set_pairs(sets, threshold).select(
-        F.explode("ids_a").alias("x"), "ids_b", "jaccard"
-    ).select("x", F.explode("ids_b").alias("y"), "jaccard")
-    same = sets.select("set_id", F.explode("ids").alias("x"))
-    same = same.join(same.select("set_id", F.col("x").alias("y")), "set_id").filter(F.col("x") < F.col("y")) \
+    """Id pairs (id_a < id_b) whose title token sets have Jaccard >= threshold, with the Jaccard.
+
+    Similar sets are found once per distinct set, then expanded to their ids by
+    joins; ids sharing one set pair with each other at Jaccard 1.
+    """
+    sets, members = token_sets(titles, min_tokens)
+    ma = members.select(F.col("set_id").alias("set_a"), F.col("id").alias("x"))
+    mb = members.select(F.col("set_id").alias("set_b"), F.col("id").alias("y"))
+    cross = _similar_set_pairs(sets, threshold).join(ma, "set_a").join(mb, "set_b").select("x", "y", "jaccard")
+    same = ma.join(mb.withColumnRenamed("set_b", "set_a"), "set_a").filter(F.col("x") < F.col("y")) \
         .select("x", "y", F.lit(1.0).alias("jaccard"))
     pairs = cross.unionByName(same)
     return pairs.select(
@@ -147,10 +159,9 @@ def repost_clusters(titles: DataFrame, threshold: float = 0.8, min_tokens: int =
     Components are found over distinct token sets (identical sets are already one
     node), then expanded to ids.
     """
-    sets = token_sets(titles, min_tokens)
+    sets, members = token_sets(titles, min_tokens)
     edges = _similar_set_pairs(sets, threshold).select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
     comp = connected_components(edges)
-    members = sets.select("set_id", F.explode("ids").alias("id"))
     with_comp = members.join(comp.select(F.col("node").alias("set_id"), "component"), "set_id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("set_id")).alias("component")
     )
