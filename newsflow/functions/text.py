@@ -31,6 +31,27 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_ASCII_RE = r"^[\x00-\x7f]*$"
+
+
+def to_upper(c) -> Column:
+    """Unicode upper case; ASCII text takes a plain ``translate`` with the same result.
+
+    The fast path keeps the common case clear of the Unicode case-mapping
+    tables, which cost seconds to load the first time a JVM uses them.
+    """
+    c = col_of(c)
+    return F.when(c.rlike(_ASCII_RE), F.translate(c, _LOWER, _UPPER)).otherwise(F.upper(c))
+
+
+def to_lower(c) -> Column:
+    """Unicode lower case, with the same ASCII fast path as :func:`to_upper`."""
+    c = col_of(c)
+    return F.when(c.rlike(_ASCII_RE), F.translate(c, _UPPER, _LOWER)).otherwise(F.lower(c))
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing Unicode white space (Python ``str.strip``)."""
     return F.regexp_replace(col_of(c), _STRIP_RE, "")
@@ -44,7 +65,7 @@ def is_blank(c) -> Column:
 
 def collapse_ws(c) -> Column:
     """Lower-case, turn each run of white space into one space, then strip."""
-    return strip_ws(F.regexp_replace(F.lower(col_of(c)), _WS_RUN_RE, " "))
+    return strip_ws(F.regexp_replace(to_lower(c), _WS_RUN_RE, " "))
 
 
 def decode_utf8(c) -> Column:
@@ -60,7 +81,7 @@ def decode_cell(c) -> Column:
 
 def normalize_label(c) -> Column:
     """Dashboard label: upper-cased and stripped; model labels mapped to REAL/FAKE; '' to UNKNOWN."""
-    u = strip_ws(F.upper(F.coalesce(col_of(c), F.lit(""))))
+    u = strip_ws(to_upper(F.coalesce(col_of(c), F.lit(""))))
     return (
         F.when(u.isin(*REAL_LABELS), F.lit("REAL"))
         .when(u.isin(*FAKE_LABELS), F.lit("FAKE"))
@@ -117,10 +138,6 @@ def format_percent(c) -> Column:
     return F.concat(F.regexp_replace(F.format_number(col_of(c) * F.lit(100.0), 2), ",", ""), F.lit("%"))
 
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWER = "abcdefghijklmnopqrstuvwxyz"
-
-
 def tokens(c) -> Column:
     """Lower-cased word tokens ([A-Za-z0-9]+ matches) of a text; an empty array for null.
 

@@ -77,7 +77,7 @@ def confidence_histogram(filtered: DataFrame, bins: int = HISTOGRAM_BINS) -> Dat
 
 def distinct_values(view: DataFrame, column: str, name: str) -> DataFrame:
     d = view.select(F.col(column).alias(name)).filter(F.col(name).isNotNull()).distinct()
-    return d.select(name, F.row_number().over(Window.orderBy(name)).cast("int").alias("ord"))
+    return global_rank(d, [F.asc(name)], "ord").select(name, F.col("ord").cast("int").alias("ord"))
 
 
 def feed_order() -> list:

@@ -12,7 +12,7 @@ VERDICTS = ("fake", "real")
 
 def usable_verdicts(labels: DataFrame) -> DataFrame:
     """Rows whose verdict, stripped and lower-cased, is 'fake' or 'real', with that verdict."""
-    v = F.lower(tx.strip_ws("verdict"))
+    v = tx.to_lower(tx.strip_ws("verdict"))
     return labels.withColumn("verdict_norm", v).filter(F.col("verdict_norm").isin(*VERDICTS))
 
 
@@ -61,7 +61,7 @@ def calibration(view: DataFrame, labels: DataFrame, bins: int = 10) -> DataFrame
     from newsflow.operators.dashboard import confidence_bin
 
     p = prediction_pairs(view.filter(F.col("prediction_label").isin("FAKE", "REAL")), labels)
-    correct = F.lower(F.col("prediction_label")) == F.col("verdict")
+    correct = tx.to_lower(F.col("prediction_label")) == F.col("verdict")
     g = p.groupBy(confidence_bin("prediction_confidence", bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(correct).alias("correct"),

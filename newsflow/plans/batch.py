@@ -282,7 +282,7 @@ def rescore_error_rows(spark: SparkSession, folder: str, model=None) -> DataFram
     puts = tables.store_puts(spark, folder)
     cells = ["title", "prediction_label"]
     v = st.decoded_view(st.latest_cells(puts, cells), cells)
-    err = v.filter(F.upper(tx.strip_ws("prediction_label")) == "ERROR").select("row_key", "id", "title")
+    err = v.filter(tx.to_upper(tx.strip_ws("prediction_label")) == "ERROR").select("row_key", "id", "title")
     scored = cl.classify(err, "title", model or cl.HashModel())
     out = new_work_dir(spark, "rescore-puts")
     scored.select(

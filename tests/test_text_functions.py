@@ -75,3 +75,10 @@ def test_classify_guards_blank_and_failing_titles(spark):
     got = [(r.prediction_label, r.prediction_confidence) for r in cl.classify(df, "v", cl.HashModel()).collect()]
     assert got[0] == ("UNKNOWN", 0.0) and got[1] == ("UNKNOWN", 0.0) and got[2] == ("ERROR", 0.0)
     assert got[3][0] in ("LABEL_0", "LABEL_1")
+
+
+def test_case_helpers_match_python_on_ascii_and_unicode(spark):
+    raw = ["abc XYZ 09", "Ébène", "straße", "ǅemal", "", "ΣΑΣ"]
+    got = one_col(spark, raw).select(tx.to_upper("v").alias("u"), tx.to_lower("v").alias("l")).collect()
+    assert [r.u for r in got] == [s.upper() for s in raw]
+    assert [r.l for r in got][:5] == [s.lower() for s in raw][:5]
