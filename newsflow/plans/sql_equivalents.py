@@ -96,6 +96,42 @@ GROUP BY post_id
 HAVING count(*) FILTER (WHERE verdict = 'fake') > 0 AND count(*) FILTER (WHERE verdict = 'real') > 0
 """
 
+LATE_MESSAGES = """
+WITH t AS (
+  SELECT partition, "offset", timestamp, key,
+         max(timestamp) OVER (PARTITION BY partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM news_topic
+)
+SELECT partition, "offset", timestamp, try(decode(key)) AS key_text,
+       (epoch_us(prev) - epoch_us(timestamp)) / 1e6 AS lateness_seconds
+FROM t WHERE (epoch_us(prev) - epoch_us(timestamp)) / 1e6 > 600
+"""
+
+FETCH_GAPS = """
+WITH p AS (
+  SELECT fetch_seq, any_value(feed_url) AS feed_url, any_value(fetched_at) AS fetched_at,
+         any_value(status) AS status, bool_or(body IS NOT NULL) AS has_body
+  FROM listing_pages GROUP BY fetch_seq
+), f AS (
+  SELECT *, (status BETWEEN 200 AND 299 AND has_body) AS ok FROM p
+), s AS (
+  SELECT feed_url, fetched_at, fetch_seq,
+         lead(fetched_at) OVER w AS next_at, lead(fetch_seq) OVER w AS next_seq
+  FROM f WHERE ok
+  WINDOW w AS (PARTITION BY feed_url ORDER BY fetched_at, fetch_seq)
+)
+SELECT s.feed_url, s.fetched_at AS gap_start, s.next_at AS gap_end,
+       (epoch_us(s.next_at) - epoch_us(s.fetched_at)) / 1e6 AS gap_seconds,
+       (SELECT count(*) FROM f AS g
+        WHERE g.feed_url = s.feed_url
+          AND (g.fetched_at > s.fetched_at OR (g.fetched_at = s.fetched_at AND g.fetch_seq > s.fetch_seq))
+          AND (g.fetched_at < s.next_at OR (g.fetched_at = s.next_at AND g.fetch_seq < s.next_seq))
+       ) AS failed_between
+FROM s
+WHERE s.next_at IS NOT NULL AND (epoch_us(s.next_at) - epoch_us(s.fetched_at)) / 1e6 > 600
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -103,4 +139,6 @@ BY_JOB = {
     "store_row_count": STORE_ROW_COUNT,
     "fetch_status_by_feed_hour": FETCH_STATUS_BY_FEED_HOUR,
     "verdict_conflicts": VERDICT_CONFLICTS,
+    "late_messages": LATE_MESSAGES,
+    "fetch_gaps": FETCH_GAPS,
 }
