@@ -132,6 +132,49 @@ FROM s
 WHERE s.next_at IS NOT NULL AND (epoch_us(s.next_at) - epoch_us(s.fetched_at)) / 1e6 > 600
 """
 
+_TOPIC_FIRSTS = """
+WITH r AS (
+  SELECT partition, "offset", timestamp, try(decode(value)) AS v FROM news_topic
+), j AS (
+  SELECT partition, "offset", timestamp, v::JSON AS v FROM r
+  WHERE v IS NOT NULL AND try(json_type(v::JSON)) = 'OBJECT'
+), e AS (
+  SELECT partition, "offset", timestamp,
+         json_extract_string(v, '$.id') AS id, json_type(v, '$.id') AS id_type,
+         json_extract_string(v, '$.subreddit') AS subreddit,
+         json_type(v, '$.created_utc') AS created_type,
+         TRY_CAST(json_extract(v, '$.created_utc') AS DOUBLE) AS created_utc
+  FROM j
+), valid AS (
+  SELECT * FROM e WHERE id_type = 'VARCHAR' AND id <> ''
+)"""
+
+COMMUNITY_DAILY_RANK = _TOPIC_FIRSTS + """
+, firsts AS (
+  SELECT id, arg_min({'ts': timestamp, 'sub': subreddit}, {'p': partition, 'o': "offset"}) AS f
+  FROM valid GROUP BY id
+), per_day AS (
+  SELECT CAST(f.ts AS DATE) AS day, coalesce(f.sub, '') AS subreddit, count(*) AS new_posts
+  FROM firsts GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY new_posts DESC, subreddit) AS INTEGER) AS rank
+  FROM per_day
+)
+SELECT a.day, a.subreddit, a.new_posts, a.rank, b.rank AS prev_rank
+FROM ranked a LEFT JOIN ranked b ON b.day = a.day - INTERVAL 1 DAY AND b.subreddit = a.subreddit
+"""
+
+POSTING_HOUR_HEATMAP = _TOPIC_FIRSTS + """
+, firsts AS (
+  SELECT id, arg_min(created_utc, {'p': partition, 'o': "offset"}) AS created_utc
+  FROM valid WHERE created_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') GROUP BY id
+), t AS (
+  SELECT to_timestamp(created_utc) AS ts FROM firsts
+)
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS posts
+FROM t GROUP BY 1, 2
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -141,4 +184,6 @@ BY_JOB = {
     "verdict_conflicts": VERDICT_CONFLICTS,
     "late_messages": LATE_MESSAGES,
     "fetch_gaps": FETCH_GAPS,
+    "community_daily_rank": COMMUNITY_DAILY_RANK,
+    "posting_hour_heatmap": POSTING_HOUR_HEATMAP,
 }
