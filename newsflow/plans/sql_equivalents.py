@@ -175,6 +175,52 @@ SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour
 FROM t GROUP BY 1, 2
 """
 
+def _normalized_label(cell: str) -> str:
+    """SQL for the normalised label of a raw label cell."""
+    u = f"upper(regexp_replace(coalesce(try(decode({cell})), ''), '^{_WS}+|{_WS}+$', '', 'g'))"
+    return (f"CASE WHEN {u} IN ('LABEL_0', 'REAL', 'TRUE') THEN 'REAL' "
+            f"WHEN {u} IN ('LABEL_1', 'FAKE', 'FALSE') THEN 'FAKE' "
+            f"WHEN {u} = '' THEN 'UNKNOWN' ELSE {u} END")
+
+
+STORE_PUT_HISTORY = f"""
+WITH per_version AS (
+  SELECT row_key, version, count(*) AS n FROM store_puts GROUP BY row_key, version
+), a AS (
+  SELECT row_key, sum(n) AS puts, min(version) AS first_version, max(version) AS last_version,
+         coalesce(sum(n) FILTER (WHERE n > 1), 0) AS same_version_puts
+  FROM per_version GROUP BY row_key
+), l AS (
+  SELECT row_key, count(DISTINCT {_normalized_label("prediction_label")}) AS labels
+  FROM store_puts WHERE prediction_label IS NOT NULL GROUP BY row_key
+)
+SELECT a.row_key, try(decode(a.row_key)) AS id, CAST(a.puts AS BIGINT) AS puts, a.first_version,
+       a.last_version, CAST(a.same_version_puts AS BIGINT) AS same_version_puts,
+       coalesce(l.labels, 0) AS labels
+FROM a LEFT JOIN l USING (row_key)
+"""
+
+LABEL_SHARE_BY_WRITE_DAY = f"""
+WITH p AS (
+  SELECT CAST(epoch_ms(version) AS DATE) AS day, {_normalized_label("prediction_label")} AS label
+  FROM store_puts WHERE prediction_label IS NOT NULL
+)
+SELECT day, label, count(*) AS puts, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM p GROUP BY day, label
+"""
+
+TOPIC_STORE_RECONCILE = _TOPIC_FIRSTS + """
+, t AS (
+  SELECT id, max(timestamp) AS last_seen FROM valid GROUP BY id
+), s AS (
+  SELECT try(decode(row_key)) AS id, epoch_ms(max(version)) AS last_seen FROM store_puts GROUP BY 1
+)
+SELECT coalesce(t.id, s.id) AS id, t.id IS NOT NULL AS in_topic, s.id IS NOT NULL AS in_store,
+       coalesce(CAST(t.last_seen AS TIMESTAMP), s.last_seen) AS last_seen
+FROM t FULL OUTER JOIN s ON t.id = s.id
+WHERE t.id IS NULL OR s.id IS NULL
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -186,4 +232,7 @@ BY_JOB = {
     "fetch_gaps": FETCH_GAPS,
     "community_daily_rank": COMMUNITY_DAILY_RANK,
     "posting_hour_heatmap": POSTING_HOUR_HEATMAP,
+    "store_put_history": STORE_PUT_HISTORY,
+    "label_share_by_write_day": LABEL_SHARE_BY_WRITE_DAY,
+    "topic_store_reconcile": TOPIC_STORE_RECONCILE,
 }
