@@ -221,6 +221,63 @@ FROM t FULL OUTER JOIN s ON t.id = s.id
 WHERE t.id IS NULL OR s.id IS NULL
 """
 
+_NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _lenient_int(text: str) -> str:
+    """SQL for a JSON number or numeric text truncated toward zero; anything else 0."""
+    t = f"regexp_replace({text}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '{_NUMBER}') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38, 9))) AS INTEGER) END, 0)")
+
+
+_SIGHTINGS = """
+WITH p AS (
+  SELECT fetch_seq, any_value(feed_url) AS feed_url, any_value(fetched_at) AS fetched_at,
+         any_value(status) AS status, any_value(body) AS body
+  FROM listing_pages GROUP BY fetch_seq
+), g AS (
+  SELECT fetch_seq, feed_url, fetched_at, try(body::JSON) AS j FROM p
+  WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL
+), good AS (
+  SELECT * FROM g WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data.children') = 'ARRAY'
+), kids AS (
+  SELECT fetch_seq, feed_url, fetched_at, j,
+         unnest(range(CAST(json_array_length(j, '$.data.children') AS BIGINT))) AS pos
+  FROM good
+), sightings AS (
+  SELECT fetch_seq, feed_url, fetched_at, CAST(pos AS INTEGER) AS pos,
+         json_extract(j, '$.data.children[' || pos || '].data') AS c
+  FROM kids
+)"""
+
+INGEST_PAGES_TO_TOPIC = _SIGHTINGS + f"""
+, fields AS (
+  SELECT fetch_seq, feed_url, fetched_at, pos,
+         json_extract_string(c, '$.id') AS id,
+         json_extract_string(c, '$.subreddit') AS subreddit,
+         json_extract_string(c, '$.title') AS title,
+         json_extract_string(c, '$.author') AS author,
+         json_extract_string(c, '$.url') AS url,
+         json_extract_string(c, '$.permalink') AS permalink,
+         json_extract_string(c, '$.score') AS score,
+         json_extract_string(c, '$.num_comments') AS num_comments,
+         CASE WHEN json_type(c, '$.created_utc') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(c, '$.created_utc') AS DOUBLE) END AS created_utc
+  FROM sightings
+), firsts AS (
+  SELECT id, arg_min(fields, {{'s': fetch_seq, 'p': -pos}}) AS e
+  FROM fields WHERE length(id) > 0 GROUP BY id
+)
+SELECT id, 'reddit' AS source,
+       coalesce(e.subreddit, '') AS subreddit, coalesce(e.title, '') AS title,
+       coalesce(e.author, '') AS author,
+       {_lenient_int("e.score")} AS score, {_lenient_int("e.num_comments")} AS num_comments,
+       coalesce(e.url, '') AS url, 'https://www.reddit.com' || coalesce(e.permalink, '') AS permalink,
+       e.created_utc, e.fetched_at AS ingested_at, e.feed_url, e.fetch_seq, e.pos
+FROM firsts
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -235,4 +292,5 @@ BY_JOB = {
     "store_put_history": STORE_PUT_HISTORY,
     "label_share_by_write_day": LABEL_SHARE_BY_WRITE_DAY,
     "topic_store_reconcile": TOPIC_STORE_RECONCILE,
+    "ingest_pages_to_topic": INGEST_PAGES_TO_TOPIC,
 }
