@@ -278,6 +278,40 @@ SELECT id, 'reddit' AS source,
 FROM firsts
 """
 
+_SIGHTING_FIELDS = """
+, fields AS (
+  SELECT fetch_seq, feed_url, fetched_at, pos,
+         json_extract_string(c, '$.id') AS id,
+         json_extract_string(c, '$.subreddit') AS subreddit,
+         json_extract_string(c, '$.title') AS title,
+         json_extract_string(c, '$.author') AS author,
+         json_extract_string(c, '$.url') AS url,
+         json_extract_string(c, '$.score') AS score,
+         json_extract_string(c, '$.num_comments') AS num_comments,
+         CASE WHEN json_type(c, '$.created_utc') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(c, '$.created_utc') AS DOUBLE) END AS created_utc
+  FROM sightings
+)"""
+
+FLATTEN_LISTING_SIGHTINGS = _SIGHTINGS + _SIGHTING_FIELDS + f"""
+SELECT fetch_seq, pos, feed_url, fetched_at, id, subreddit, title, author, url,
+       {_lenient_int("score")} AS score, {_lenient_int("num_comments")} AS num_comments, created_utc
+FROM fields
+"""
+
+NEW_POSTS_PER_FETCH = _SIGHTINGS + _SIGHTING_FIELDS + """
+, firsts AS (
+  SELECT id, arg_min(fetch_seq, {'s': fetch_seq, 'p': -pos}) AS fetch_seq
+  FROM fields WHERE length(id) > 0 GROUP BY id
+), new_per_fetch AS (
+  SELECT fetch_seq, count(*) AS new_posts FROM firsts GROUP BY fetch_seq
+)
+SELECT g.fetch_seq, g.feed_url, g.fetched_at,
+       CAST(json_array_length(g.j, '$.data.children') AS INTEGER) AS children,
+       coalesce(n.new_posts, 0) AS new_posts
+FROM good g LEFT JOIN new_per_fetch n USING (fetch_seq)
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -293,4 +327,6 @@ BY_JOB = {
     "label_share_by_write_day": LABEL_SHARE_BY_WRITE_DAY,
     "topic_store_reconcile": TOPIC_STORE_RECONCILE,
     "ingest_pages_to_topic": INGEST_PAGES_TO_TOPIC,
+    "flatten_listing_sightings": FLATTEN_LISTING_SIGHTINGS,
+    "new_posts_per_fetch": NEW_POSTS_PER_FETCH,
 }
