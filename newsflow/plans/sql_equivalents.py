@@ -312,6 +312,59 @@ SELECT g.fetch_seq, g.feed_url, g.fetched_at,
 FROM good g LEFT JOIN new_per_fetch n USING (fetch_seq)
 """
 
+_STORE_FIELDS = ["source", "subreddit", "title", "author", "score", "num_comments", "url", "permalink",
+                 "ingested_at"]
+
+CLASSIFY_TOPIC_TO_STORE = """
+WITH r AS (
+  SELECT partition, "offset", try(decode(value)) AS v FROM news_topic
+), j AS (
+  SELECT partition, "offset", v::JSON AS v FROM r WHERE v IS NOT NULL AND try(json_type(v::JSON)) = 'OBJECT'
+), e AS (
+  SELECT partition, "offset", json_extract_string(v, '$.id') AS id, """ + ", ".join(
+    f"json_extract_string(v, '$.{f}') AS {f}" for f in _STORE_FIELDS) + """
+  FROM j
+), latest AS (
+  SELECT id, arg_max(e, {'p': partition, 'o': "offset"}) AS r FROM e WHERE length(id) > 0 GROUP BY id
+), rows AS (
+  SELECT id, """ + ", ".join(f"coalesce(r.{f}, '') AS {f}" for f in _STORE_FIELDS) + f""",
+         regexp_replace(coalesce(r.title, ''), '^{_WS}+|{_WS}+$', '', 'g') AS stripped
+  FROM latest
+), scored AS (
+  SELECT *,
+    list_sum(list_transform(regexp_extract_all(stripped, '[A-Za-z0-9]+'),
+                            lambda w: ('0x' || substr(md5(lower(w)), 1, 2))::INTEGER - 128)) AS z
+  FROM rows
+)
+SELECT id, {", ".join(_STORE_FIELDS)},
+  CASE WHEN stripped = '' THEN 'UNKNOWN' WHEN stripped = '__fail__' THEN 'ERROR'
+       WHEN coalesce(z, 0) > 0 THEN 'LABEL_1' ELSE 'LABEL_0' END AS prediction_label,
+  CASE WHEN stripped = '' OR stripped = '__fail__' THEN 0.0
+       ELSE 1.0 / (1.0 + exp(-abs(coalesce(z, 0)) / 256.0)) END AS prediction_confidence
+FROM scored
+"""
+
+_CELLS = ["source", "subreddit", "title", "author", "score", "num_comments", "url", "permalink",
+          "ingested_at", "prediction_label", "prediction_confidence"]
+
+COMPACT_STORE_SNAPSHOT = "SELECT row_key, " + ", ".join(
+    f"arg_max({c}, {{'v': version, 's': put_seq}}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _CELLS
+) + ", max(version) AS last_version, count(*) AS puts FROM store_puts GROUP BY row_key"
+
+ARCHIVE_TOPIC_BY_DAY = """
+SELECT partition, "offset", key, value, timestamp, CAST(timestamp AS DATE) AS day FROM news_topic
+"""
+
+FIRST_SEEN_RECORDS = _TOPIC_FIRSTS.replace(
+    "json_extract_string(v, '$.subreddit') AS subreddit,",
+    "json_extract_string(v, '$.subreddit') AS subreddit, json_extract_string(v, '$.title') AS title,",
+) + """
+SELECT id, f.partition, f."offset", f.timestamp, f.title, f.subreddit
+FROM (SELECT id, arg_min({'partition': partition, 'offset': "offset", 'timestamp': timestamp,
+                          'title': title, 'subreddit': subreddit}, {'p': partition, 'o': "offset"}) AS f
+      FROM valid GROUP BY id)
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -329,4 +382,6 @@ BY_JOB = {
     "ingest_pages_to_topic": INGEST_PAGES_TO_TOPIC,
     "flatten_listing_sightings": FLATTEN_LISTING_SIGHTINGS,
     "new_posts_per_fetch": NEW_POSTS_PER_FETCH,
+    "classify_topic_to_store": CLASSIFY_TOPIC_TO_STORE,
+    "compact_store_snapshot": COMPACT_STORE_SNAPSHOT,
 }

@@ -55,3 +55,25 @@ def test_topic_volume_columns_equal_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     cols, rows = duck(folder, q.TOPIC_VOLUME_BY_PARTITION)
     same_rows(batch.topic_integrity_check(spark, folder), cols, rows)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_first_seen_records_equal_sql(spark, request, which):
+    from newsflow.operators import topic as tp
+    from newsflow.sources import tables
+
+    folder = request.getfixturevalue(which)
+    cols, rows = duck(folder, q.FIRST_SEEN_RECORDS)
+    same_rows(tp.first_seen_ids(tables.news_topic(spark, folder)), cols, rows)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_archive_rows_equal_sql(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from newsflow.sources import tables
+
+    folder = request.getfixturevalue(which)
+    cols, rows = duck(folder, q.ARCHIVE_TOPIC_BY_DAY)
+    t = tables.news_topic(spark, folder).withColumn("day", F.to_date("timestamp"))
+    same_rows(t, cols, [tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r) for r in rows])
