@@ -365,6 +365,67 @@ FROM (SELECT id, arg_min({'partition': partition, 'offset': "offset", 'timestamp
       FROM valid GROUP BY id)
 """
 
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?Z$"
+
+_WIDE_VIEW = f"""
+WITH latest AS (
+  SELECT row_key,
+    arg_max(subreddit, {{'v': version, 's': put_seq}}) FILTER (WHERE subreddit IS NOT NULL) AS subreddit,
+    arg_max(author, {{'v': version, 's': put_seq}}) FILTER (WHERE author IS NOT NULL) AS author,
+    arg_max(ingested_at, {{'v': version, 's': put_seq}}) FILTER (WHERE ingested_at IS NOT NULL) AS ingested_at,
+    arg_max(prediction_label, {{'v': version, 's': put_seq}}) FILTER (WHERE prediction_label IS NOT NULL) AS lab,
+    arg_max(prediction_confidence, {{'v': version, 's': put_seq}})
+      FILTER (WHERE prediction_confidence IS NOT NULL) AS conf
+  FROM store_puts GROUP BY row_key
+), texts AS (
+  SELECT row_key, try(decode(row_key)) AS id,
+    coalesce(try(decode(subreddit)), '') AS subreddit,
+    coalesce(try(decode(author)), '') AS author,
+    coalesce(try(decode(ingested_at)), '') AS ingested_at,
+    {_normalized_label("lab")} AS label,
+    regexp_replace(coalesce(try(decode(conf)), ''), '^{_WS}+|{_WS}+$', '', 'g') AS conf
+  FROM latest
+), view AS (
+  SELECT row_key, id, subreddit, author, label,
+    CASE WHEN regexp_full_match(conf, '{_NUMBER}') AND NOT isnan(try_cast(conf AS DOUBLE))
+         THEN coalesce(try_cast(conf AS DOUBLE), 0.0) ELSE 0.0 END AS confidence,
+    CASE WHEN regexp_matches(ingested_at, '{_ISO}')
+         THEN try_cast(replace(regexp_replace(ingested_at, '([.][0-9]{{6}})[0-9]+Z$', '\\1Z'), 'Z', '+00')
+                       AS TIMESTAMPTZ) END AS ingested_at_dt
+  FROM texts
+)"""
+
+CONFIDENCE_HISTOGRAM = _WIDE_VIEW + """
+, b AS (SELECT label, CAST(least(greatest(floor(confidence * 20.0), 0), 19) AS INTEGER) AS bin FROM view)
+SELECT label, bin, bin / 20.0 AS lo, (bin + 1) / 20.0 AS hi, count(*) AS posts FROM b GROUP BY label, bin
+"""
+
+TOP_SUBREDDITS = _WIDE_VIEW + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, subreddit) AS INTEGER) AS rank, subreddit,
+       count(*) AS posts
+FROM view GROUP BY subreddit ORDER BY posts DESC, subreddit LIMIT 10
+"""
+
+FIRST_N_BY_KEY = _WIDE_VIEW + """
+SELECT CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS key_rank, id,
+       label AS prediction_label, confidence AS prediction_confidence
+FROM view ORDER BY row_key LIMIT 300
+"""
+
+AUTHOR_FAKE_SHARE = _WIDE_VIEW + """
+SELECT author, count(*) AS posts, count(*) FILTER (WHERE label = 'FAKE') AS fake,
+       count(*) FILTER (WHERE label = 'REAL') AS real,
+       CASE WHEN count(*) FILTER (WHERE label IN ('FAKE', 'REAL')) > 0
+            THEN count(*) FILTER (WHERE label = 'FAKE') / count(*) FILTER (WHERE label IN ('FAKE', 'REAL')) END
+         AS fake_share
+FROM view GROUP BY author
+"""
+
+LABEL_COUNTS_BY_DAY = _WIDE_VIEW + """
+SELECT CAST(ingested_at_dt AS DATE) AS day, label, count(*) AS posts, avg(confidence) AS mean_confidence
+FROM view GROUP BY 1, 2
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -384,4 +445,9 @@ BY_JOB = {
     "new_posts_per_fetch": NEW_POSTS_PER_FETCH,
     "classify_topic_to_store": CLASSIFY_TOPIC_TO_STORE,
     "compact_store_snapshot": COMPACT_STORE_SNAPSHOT,
+    "confidence_histogram": CONFIDENCE_HISTOGRAM,
+    "top_subreddits": TOP_SUBREDDITS,
+    "first_n_by_key": FIRST_N_BY_KEY,
+    "author_fake_share": AUTHOR_FAKE_SHARE,
+    "label_counts_by_day": LABEL_COUNTS_BY_DAY,
 }
