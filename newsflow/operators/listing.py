@@ -49,13 +49,15 @@ def is_2xx(status) -> Column:
     return s.between(200, 299)
 
 
-def parse_pages(raw: DataFrame) -> DataFrame:
+def parse_pages(raw: DataFrame, keep_bad_body: bool = False) -> DataFrame:
     """One row per distinct ``fetch_seq`` with the body parsed into ``children``.
 
     Columns: fetch_seq, feed_url, fetched_at, status, has_body, body_chars,
     examined (2xx with a body), good (examined and a listing), reason
     ('malformed', 'no_children' or null) and children (array of child data
-    structs, null unless good).
+    structs, null unless good). With ``keep_bad_body``, ``bad_body`` holds the
+    raw body of quarantined pages only (null elsewhere), so a quarantine table
+    needs no second scan of the bodies.
     """
     doc = F.from_json("body", LISTING_BODY, {"columnNameOfCorruptRecord": "_bad"})
     examined = is_2xx("status") & F.col("body").isNotNull()
@@ -74,17 +76,21 @@ def parse_pages(raw: DataFrame) -> DataFrame:
     )
     children = F.transform(F.col("doc.data.children"), lambda c: c["data"])
     staged = parsed.select(
-        "fetch_seq", "feed_url", "fetched_at", "status", "has_body", "body_chars", "examined",
+        "fetch_seq", "feed_url", "fetched_at", "status", "has_body", "body_chars", "examined", "_body",
         F.when(F.col("examined"), is_object).alias("is_object"),
         F.when(F.col("examined"), children).alias("all_children"),
     )
+    reason = (
+        F.when(F.col("examined") & ~F.col("is_object"), F.lit("malformed"))
+        .when(F.col("examined") & F.col("all_children").isNull(), F.lit("no_children"))
+    )
+    extra = [F.when(reason.isNotNull(), F.col("_body")).alias("bad_body")] if keep_bad_body else []
     pages = staged.select(
         "fetch_seq", "feed_url", "fetched_at", "status", "has_body", "body_chars", "examined",
         (F.col("examined") & F.col("is_object") & F.col("all_children").isNotNull()).alias("good"),
-        F.when(F.col("examined") & ~F.col("is_object"), F.lit("malformed"))
-        .when(F.col("examined") & F.col("all_children").isNull(), F.lit("no_children"))
-        .alias("reason"),
+        reason.alias("reason"),
         F.when(F.col("is_object"), F.col("all_children")).alias("children"),
+        *extra,
     )
     return pages.dropDuplicates(["fetch_seq"])
 
@@ -189,11 +195,15 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_pages_with_body(raw: DataFrame, pages: DataFrame) -> DataFrame:
-    """The quarantine list with each page's raw body, for the side table."""
-    bad = quarantined_pages(pages)
-    bodies = raw.select("fetch_seq", "body").dropDuplicates(["fetch_seq"])
-    return bad.join(bodies, "fetch_seq", "left")
+def quarantined_pages_with_body(pages: DataFrame) -> DataFrame:
+    """The quarantine list with each page's raw body, for the side table.
+
+    ``pages`` comes from :func:`parse_pages` with ``keep_bad_body=True``.
+    """
+    return quarantined_pages(pages).join(
+        pages.filter(F.col("reason").isNotNull()).select("fetch_seq", F.col("bad_body").alias("body")),
+        "fetch_seq",
+    )
 
 
 def new_posts_per_fetch(pages: DataFrame) -> DataFrame:

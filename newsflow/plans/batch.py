@@ -46,12 +46,14 @@ def run_ingest(spark: SparkSession, raw_pages: DataFrame, out_dir: str) -> dict[
     Writes ``events``, ``topic`` (key = id, value = event JSON), ``quarantine``
     (with raw bodies) and ``fetch_log`` under ``out_dir``; returns their paths.
     """
-    pages = ls.parse_pages(raw_pages)
-    paths = {n: os.path.join(out_dir, n) for n in ("events", "topic", "quarantine", "fetch_log")}
+    paths = {n: os.path.join(out_dir, n) for n in ("pages", "events", "topic", "quarantine", "fetch_log")}
+    # Bodies are most of the bytes: parse them once into a pruned table that every output reads.
+    ls.parse_pages(raw_pages, keep_bad_body=True).write.mode("overwrite").parquet(paths["pages"])
+    pages = spark.read.parquet(paths["pages"])
     ls.first_seen_events(pages).write.mode("overwrite").parquet(paths["events"])
     events = spark.read.parquet(paths["events"])
     ls.events_to_topic_records(events).write.mode("overwrite").parquet(paths["topic"])
-    ls.quarantined_pages_with_body(raw_pages, pages).write.mode("overwrite").parquet(paths["quarantine"])
+    ls.quarantined_pages_with_body(pages).write.mode("overwrite").parquet(paths["quarantine"])
     ls.new_posts_per_fetch(pages).write.mode("overwrite").parquet(paths["fetch_log"])
     return paths
 

@@ -126,3 +126,10 @@ def test_topic_records_round_trip_the_events(spark):
     for e in events.collect():
         assert back[e.id].title == e.title and back[e.id].score == str(e.score)
         assert back[e.id].ingested_at.endswith("Z")
+
+
+def test_quarantine_side_table_keeps_the_raw_body_of_bad_pages_only(spark):
+    pages = ls.parse_pages(made_up_pages(spark), keep_bad_body=True)
+    side = {r.fetch_seq: r.body for r in ls.quarantined_pages_with_body(pages).collect()}
+    assert side[3] == "nope" and side[4] == "{}" and side[6].startswith('{"data"')
+    assert pages.filter(F.col("reason").isNull() & F.col("bad_body").isNotNull()).count() == 0
