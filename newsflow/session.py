@@ -8,6 +8,7 @@ private folder and record it on the session.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -64,14 +65,19 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getLocalProperty(SHIPPED_CONF) == "1" or spark.conf.get(SHIPPED_CONF, "0") == "1":
         return
+    from newsflow.sources import fs
+
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark), f"newsflow-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    # Written through Hadoop's FileSystem API, so the shared folder may be any cluster URI.
+    target = os.path.join(work_root(spark), f"newsflow-{uuid.uuid4().hex[:8]}.zip")
+    fs.write_bytes(spark, target, buf.getvalue())
     sc.addPyFile(target)
     spark.conf.set(SHIPPED_CONF, "1")
 
