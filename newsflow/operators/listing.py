@@ -198,11 +198,12 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
 def quarantined_pages_with_body(pages: DataFrame) -> DataFrame:
     """The quarantine list with each page's raw body, for the side table.
 
-    ``pages`` comes from :func:`parse_pages` with ``keep_bad_body=True``.
+    ``pages`` comes from :func:`parse_pages` with ``keep_bad_body=True``, which
+    already holds one row per ``fetch_seq``, so the body rides on the same row.
     """
-    return quarantined_pages(pages).join(
-        pages.filter(F.col("reason").isNotNull()).select("fetch_seq", F.col("bad_body").alias("body")),
-        "fetch_seq",
+    return pages.filter(F.col("reason").isNotNull()).select(
+        "fetch_seq", "feed_url", "fetched_at", "status", "reason", F.col("body_chars").cast("int"),
+        F.col("bad_body").alias("body"),
     )
 
 
