@@ -9,6 +9,18 @@ path of the library.
 # Unicode white space (Python's str.strip set) as an RE2 character class.
 _WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
+# One well-formed UTF-8 sequence, as upper-case hex pairs.
+_UTF8_SEQ_HEX = ("[0-7][0-9A-F]|(C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+                 "|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+                 "|F0(9[0-9A-F]|[AB][0-9A-F])[89AB][0-9A-F][89AB][0-9A-F]"
+                 "|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]")
+
+
+def _dec(cell: str) -> str:
+    """SQL for a binary cell decoded as UTF-8 with invalid bytes dropped; null stays null."""
+    return f"decode(unhex(regexp_replace(hex({cell}), '({_UTF8_SEQ_HEX})|[0-9A-F]{{2}}', '\\1', 'g')))"
+
+
 _STORE_VIEW = f"""
 WITH latest AS (
   SELECT row_key,
@@ -19,9 +31,9 @@ WITH latest AS (
   FROM store_puts GROUP BY row_key
 ), texts AS (
   SELECT row_key,
-    coalesce(try(decode(subreddit)), '') AS subreddit,
-    upper(regexp_replace(coalesce(try(decode(lab)), ''), '^{_WS}+|{_WS}+$', '', 'g')) AS lab,
-    regexp_replace(coalesce(try(decode(conf)), ''), '^{_WS}+|{_WS}+$', '', 'g') AS conf
+    coalesce({_dec("subreddit")}, '') AS subreddit,
+    upper(regexp_replace(coalesce({_dec("lab")}, ''), '^{_WS}+|{_WS}+$', '', 'g')) AS lab,
+    regexp_replace(coalesce({_dec("conf")}, ''), '^{_WS}+|{_WS}+$', '', 'g') AS conf
   FROM latest
 ), view AS (
   SELECT row_key, subreddit,
@@ -177,7 +189,7 @@ FROM t GROUP BY 1, 2
 
 def _normalized_label(cell: str) -> str:
     """SQL for the normalised label of a raw label cell."""
-    u = f"upper(regexp_replace(coalesce(try(decode({cell})), ''), '^{_WS}+|{_WS}+$', '', 'g'))"
+    u = f"upper(regexp_replace(coalesce({_dec(cell)}, ''), '^{_WS}+|{_WS}+$', '', 'g'))"
     return (f"CASE WHEN {u} IN ('LABEL_0', 'REAL', 'TRUE') THEN 'REAL' "
             f"WHEN {u} IN ('LABEL_1', 'FAKE', 'FALSE') THEN 'FAKE' "
             f"WHEN {u} = '' THEN 'UNKNOWN' ELSE {u} END")
@@ -194,7 +206,7 @@ WITH per_version AS (
   SELECT row_key, count(DISTINCT {_normalized_label("prediction_label")}) AS labels
   FROM store_puts WHERE prediction_label IS NOT NULL GROUP BY row_key
 )
-SELECT a.row_key, try(decode(a.row_key)) AS id, CAST(a.puts AS BIGINT) AS puts, a.first_version,
+SELECT a.row_key, {_dec("a.row_key")} AS id, CAST(a.puts AS BIGINT) AS puts, a.first_version,
        a.last_version, CAST(a.same_version_puts AS BIGINT) AS same_version_puts,
        coalesce(l.labels, 0) AS labels
 FROM a LEFT JOIN l USING (row_key)
@@ -209,11 +221,11 @@ SELECT day, label, count(*) AS puts, count(*) / sum(count(*)) OVER (PARTITION BY
 FROM p GROUP BY day, label
 """
 
-TOPIC_STORE_RECONCILE = _TOPIC_FIRSTS + """
+TOPIC_STORE_RECONCILE = _TOPIC_FIRSTS + f"""
 , t AS (
   SELECT id, max(timestamp) AS last_seen FROM valid GROUP BY id
 ), s AS (
-  SELECT try(decode(row_key)) AS id, epoch_ms(max(version)) AS last_seen FROM store_puts GROUP BY 1
+  SELECT {_dec("row_key")} AS id, epoch_ms(max(version)) AS last_seen FROM store_puts GROUP BY 1
 )
 SELECT coalesce(t.id, s.id) AS id, t.id IS NOT NULL AS in_topic, s.id IS NOT NULL AS in_store,
        coalesce(CAST(t.last_seen AS TIMESTAMP), s.last_seen) AS last_seen
@@ -378,12 +390,12 @@ WITH latest AS (
       FILTER (WHERE prediction_confidence IS NOT NULL) AS conf
   FROM store_puts GROUP BY row_key
 ), texts AS (
-  SELECT row_key, try(decode(row_key)) AS id,
-    coalesce(try(decode(subreddit)), '') AS subreddit,
-    coalesce(try(decode(author)), '') AS author,
-    coalesce(try(decode(ingested_at)), '') AS ingested_at,
+  SELECT row_key, {_dec("row_key")} AS id,
+    coalesce({_dec("subreddit")}, '') AS subreddit,
+    coalesce({_dec("author")}, '') AS author,
+    coalesce({_dec("ingested_at")}, '') AS ingested_at,
     {_normalized_label("lab")} AS label,
-    regexp_replace(coalesce(try(decode(conf)), ''), '^{_WS}+|{_WS}+$', '', 'g') AS conf
+    regexp_replace(coalesce({_dec("conf")}, ''), '^{_WS}+|{_WS}+$', '', 'g') AS conf
   FROM latest
 ), view AS (
   SELECT row_key, id, subreddit, author, label,
@@ -426,6 +438,77 @@ SELECT CAST(ingested_at_dt AS DATE) AS day, label, count(*) AS posts, avg(confid
 FROM view GROUP BY 1, 2
 """
 
+DISTINCT_LABELS = _WIDE_VIEW + """
+SELECT label, CAST(row_number() OVER (ORDER BY label) AS INTEGER) AS ord FROM view GROUP BY label
+"""
+
+DISTINCT_SUBREDDITS = _WIDE_VIEW + """
+SELECT subreddit, CAST(row_number() OVER (ORDER BY subreddit) AS INTEGER) AS ord FROM view GROUP BY subreddit
+"""
+
+LABEL_SHARE_BY_SUBREDDIT = _WIDE_VIEW + """
+SELECT subreddit, count(*) AS posts, count(*) FILTER (WHERE label = 'FAKE') AS fake,
+       count(*) FILTER (WHERE label = 'REAL') AS real,
+       count(*) FILTER (WHERE label NOT IN ('FAKE', 'REAL')) AS other,
+       CASE WHEN count(*) FILTER (WHERE label IN ('FAKE', 'REAL')) > 0
+            THEN count(*) FILTER (WHERE label = 'FAKE') / count(*) FILTER (WHERE label IN ('FAKE', 'REAL')) END
+         AS fake_share
+FROM view GROUP BY subreddit
+"""
+
+LABEL_FLIPS_BETWEEN_PUTS = f"""
+WITH p AS (
+  SELECT row_key, version, {_normalized_label("prediction_label")} AS label,
+         row_number() OVER (PARTITION BY row_key ORDER BY version DESC, put_seq DESC) AS rn
+  FROM store_puts WHERE prediction_label IS NOT NULL
+)
+SELECT {_dec("l.row_key")} AS id, b.label AS previous_label, l.label AS latest_label,
+       b.version AS previous_version, l.version AS latest_version
+FROM p l JOIN p b ON b.row_key = l.row_key AND l.rn = 1 AND b.rn = 2
+WHERE l.label <> b.label
+"""
+
+STORE_AS_OF = _WIDE_VIEW.replace(
+    "arg_max(subreddit,", "arg_max(title, {'v': version, 's': put_seq}) FILTER (WHERE title IS NOT NULL) AS title,\n"
+    "    max(version) AS last_version,\n    arg_max(subreddit,", 1).replace(
+    "AS id,\n", "AS id, coalesce(" + _dec("title") + ", '') AS title, last_version,\n", 1).replace(
+    "SELECT row_key, id, subreddit,", "SELECT row_key, id, title, last_version, subreddit,", 1) + """
+SELECT row_key, id, title, label AS prediction_label, confidence AS prediction_confidence, last_version FROM view
+"""
+
+DUPLICATE_TITLES_ACROSS_IDS = f"""
+WITH t AS (
+  SELECT {_dec("row_key")} AS id,
+         arg_max(title, {{'v': version, 's': put_seq}}) FILTER (WHERE title IS NOT NULL) AS title
+  FROM store_puts GROUP BY row_key
+), n AS (
+  SELECT id, regexp_replace(regexp_replace(lower({_dec("title")}), '{_WS}+', ' ', 'g'),
+                            '^ | $', '', 'g') AS norm_title
+  FROM t WHERE title IS NOT NULL
+)
+SELECT norm_title, count(*) AS ids, min(id) AS first_id, list(id ORDER BY id) AS id_list
+FROM n WHERE norm_title <> '' GROUP BY norm_title HAVING count(*) >= 2
+"""
+
+RESEND_SCORE_CHANGES = _TOPIC_FIRSTS.replace(
+    "json_extract_string(v, '$.subreddit') AS subreddit,",
+    "json_extract_string(v, '$.subreddit') AS subreddit, json_extract_string(v, '$.score') AS score, "
+    "json_extract_string(v, '$.num_comments') AS num_comments,",
+) + f"""
+, n AS (
+  SELECT id, "offset", partition, {_lenient_int("score")} AS score, {_lenient_int("num_comments")} AS comments
+  FROM valid
+)
+SELECT id, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       arg_min(score, {{'o': "offset", 'p': partition}}) AS first_score,
+       arg_max(score, {{'o': "offset", 'p': partition}}) AS last_score,
+       arg_min(comments, {{'o': "offset", 'p': partition}}) AS first_comments,
+       arg_max(comments, {{'o': "offset", 'p': partition}}) AS last_comments,
+       arg_max(score, {{'o': "offset", 'p': partition}}) - arg_min(score, {{'o': "offset", 'p': partition}})
+         AS score_gain
+FROM n GROUP BY id HAVING count(*) >= 2
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -450,4 +533,11 @@ BY_JOB = {
     "first_n_by_key": FIRST_N_BY_KEY,
     "author_fake_share": AUTHOR_FAKE_SHARE,
     "label_counts_by_day": LABEL_COUNTS_BY_DAY,
+    "distinct_labels": DISTINCT_LABELS,
+    "distinct_subreddits": DISTINCT_SUBREDDITS,
+    "label_share_by_subreddit": LABEL_SHARE_BY_SUBREDDIT,
+    "label_flips_between_puts": LABEL_FLIPS_BETWEEN_PUTS,
+    "store_as_of": STORE_AS_OF,
+    "duplicate_titles_across_ids": DUPLICATE_TITLES_ACROSS_IDS,
+    "resend_score_changes": RESEND_SCORE_CHANGES,
 }
