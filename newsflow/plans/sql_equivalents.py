@@ -509,6 +509,58 @@ SELECT id, count(*) AS records, min("offset") AS first_offset, max("offset") AS
 FROM n GROUP BY id HAVING count(*) >= 2
 """
 
+_SIGHTING_SCORES = _SIGHTINGS + _SIGHTING_FIELDS + f"""
+, scored AS (
+  SELECT fetch_seq, feed_url, fetched_at, pos, id, {_lenient_int("score")} AS score
+  FROM fields WHERE length(id) > 0
+)"""
+
+FEED_OVERLAP = _SIGHTING_SCORES + """
+, s AS (SELECT DISTINCT feed_url, id FROM scored
+), n AS (SELECT feed_url, count(*) AS ids FROM s GROUP BY feed_url
+), sh AS (
+  SELECT a.feed_url AS feed_a, b.feed_url AS feed_b, count(*) AS shared
+  FROM s a JOIN s b ON a.id = b.id AND a.feed_url < b.feed_url GROUP BY 1, 2
+)
+SELECT na.feed_url AS feed_a, nb.feed_url AS feed_b, na.ids AS ids_a, nb.ids AS ids_b,
+       coalesce(sh.shared, 0) AS shared,
+       coalesce(sh.shared, 0) / (na.ids + nb.ids - coalesce(sh.shared, 0)) AS jaccard
+FROM n na JOIN n nb ON na.feed_url < nb.feed_url
+LEFT JOIN sh ON sh.feed_a = na.feed_url AND sh.feed_b = nb.feed_url
+"""
+
+POST_SIGHTING_HISTORY = _SIGHTING_SCORES + """
+SELECT id,
+       arg_min(fetched_at, {'s': fetch_seq, 'p': -pos}) AS first_seen_at,
+       arg_max(fetched_at, {'s': fetch_seq, 'p': -pos}) AS last_seen_at,
+       count(*) AS sightings, count(DISTINCT fetch_seq) AS fetches, count(DISTINCT feed_url) AS feeds,
+       arg_min(score, {'s': fetch_seq, 'p': -pos}) AS first_score,
+       arg_max(score, {'s': fetch_seq, 'p': -pos}) AS last_score
+FROM scored GROUP BY id
+"""
+
+DAILY_TOP_POSTS = _SIGHTING_SCORES + """
+, d AS (SELECT CAST(fetched_at AS DATE) AS day, id, max(score) AS peak_score FROM scored GROUP BY 1, 2
+), r AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY peak_score DESC, id) AS INTEGER) AS rank,
+         id, peak_score
+  FROM d
+)
+SELECT day, rank, id, peak_score FROM r WHERE rank <= 10
+"""
+
+SCORE_VELOCITY = _SIGHTING_SCORES + """
+, v AS (
+  SELECT id,
+         arg_min({'t': fetched_at, 'score': score}, {'t': fetched_at, 's': fetch_seq, 'p': -pos}) AS f,
+         arg_max({'t': fetched_at, 'score': score}, {'t': fetched_at, 's': fetch_seq, 'p': -pos}) AS l
+  FROM scored GROUP BY id
+)
+SELECT id, f.t AS first_at, l.t AS last_at, f.score AS first_score, l.score AS last_score,
+       (l.score - f.score) / ((epoch_us(l.t) - epoch_us(f.t)) / 3600e6) AS score_per_hour
+FROM v WHERE f.t <> l.t
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -540,4 +592,8 @@ BY_JOB = {
     "store_as_of": STORE_AS_OF,
     "duplicate_titles_across_ids": DUPLICATE_TITLES_ACROSS_IDS,
     "resend_score_changes": RESEND_SCORE_CHANGES,
+    "feed_overlap": FEED_OVERLAP,
+    "post_sighting_history": POST_SIGHTING_HISTORY,
+    "daily_top_posts": DAILY_TOP_POSTS,
+    "score_velocity": SCORE_VELOCITY,
 }
