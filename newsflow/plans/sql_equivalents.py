@@ -561,6 +561,28 @@ SELECT id, f.t AS first_at, l.t AS last_at, f.score AS first_score, l.score AS l
 FROM v WHERE f.t <> l.t
 """
 
+HOT_FEED_DWELL = _SIGHTING_SCORES + """
+SELECT id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 AS dwell_seconds,
+       count(DISTINCT fetch_seq) AS appearances, CAST(min(pos) + 1 AS INTEGER) AS best_rank
+FROM scored WHERE contains(feed_url, '/hot.json') GROUP BY id
+"""
+
+FEED_FRESHNESS = _SIGHTINGS + _SIGHTING_FIELDS + """
+SELECT fetch_seq, feed_url, fetched_at, CAST(count(*) AS INTEGER) AS dated,
+       epoch_us(fetched_at) / 1e6 - max(created_utc) AS newest_age_seconds,
+       epoch_us(fetched_at) / 1e6 - min(created_utc) AS oldest_age_seconds
+FROM fields WHERE created_utc IS NOT NULL GROUP BY fetch_seq, feed_url, fetched_at
+"""
+
+ANTI_JOIN_SEEN_IDS = f"""
+WITH candidates AS ({INGEST_PAGES_TO_TOPIC}), seen AS (
+  SELECT DISTINCT {_dec("key")} AS id FROM news_topic WHERE key IS NOT NULL
+)
+SELECT c.id, c.fetch_seq, c.pos, c.feed_url FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.id = c.id)
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -596,4 +618,7 @@ BY_JOB = {
     "post_sighting_history": POST_SIGHTING_HISTORY,
     "daily_top_posts": DAILY_TOP_POSTS,
     "score_velocity": SCORE_VELOCITY,
+    "hot_feed_dwell": HOT_FEED_DWELL,
+    "feed_freshness": FEED_FRESHNESS,
+    "anti_join_seen_ids": ANTI_JOIN_SEEN_IDS,
 }
