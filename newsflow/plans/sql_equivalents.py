@@ -583,6 +583,63 @@ SELECT c.id, c.fetch_seq, c.pos, c.feed_url FROM candidates c
 WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.id = c.id)
 """
 
+def _stripped(text: str) -> str:
+    """SQL for text with leading and trailing Unicode white space removed."""
+    return f"regexp_replace({text}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+_SCORING_RESULTS = f"""
+WITH c AS (
+  SELECT call_id, post_id, called_at, latency_ms, text,
+         CASE WHEN status BETWEEN 200 AND 299 AND try(json_type(body::JSON)) = 'OBJECT' THEN body::JSON END AS j
+  FROM scoring_calls
+), t AS (
+  SELECT *, json_type(j, '$.confidence') AS ctype,
+         {_stripped("json_extract_string(j, '$.confidence')")} AS ctext
+  FROM c
+), results AS (
+  SELECT call_id, post_id, called_at, latency_ms,
+         CASE WHEN j IS NULL THEN 'ERROR' ELSE coalesce(json_extract_string(j, '$.label'), 'UNKNOWN') END AS label,
+         CASE WHEN j IS NULL THEN 0.0
+              WHEN ctype IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                THEN CAST(json_extract(j, '$.confidence') AS DOUBLE)
+              WHEN ctype = 'VARCHAR' AND regexp_full_match(ctext, '{_NUMBER}') AND NOT isnan(CAST(ctext AS DOUBLE))
+                THEN CAST(ctext AS DOUBLE)
+              ELSE 0.0 END AS confidence,
+         regexp_full_match(text, '{_WS}*') AS blank_text
+  FROM t
+)"""
+
+PARSE_SCORING_REPLIES = _SCORING_RESULTS + """
+SELECT call_id, post_id, label, confidence, blank_text FROM results
+"""
+
+SCORING_HEALTH_BY_HOUR = _SCORING_RESULTS + """
+SELECT date_trunc('hour', called_at) AS hour, count(*) AS calls,
+       count(*) FILTER (WHERE label = 'ERROR') AS errors, count(*) FILTER (WHERE label = 'UNKNOWN') AS unknown,
+       count(*) FILTER (WHERE blank_text) AS blank_text, avg(latency_ms) AS mean_latency_ms,
+       max(latency_ms) AS max_latency_ms
+FROM results GROUP BY 1
+"""
+
+EVALUATE_PREDICTIONS_AGAINST_VERDICTS = _STORE_VIEW + f"""
+, verdicts AS (
+  SELECT post_id, arg_max(v, {{'t': labelled_at, 'id': label_id}}) AS verdict
+  FROM (SELECT post_id, labelled_at, label_id, lower({_stripped("verdict")}) AS v FROM headline_labels
+        WHERE post_id IS NOT NULL)
+  WHERE v IN ('fake', 'real') GROUP BY post_id
+), pairs AS (
+  SELECT v.verdict, p.label FROM verdicts v JOIN view p ON {_dec("p.row_key")} = v.post_id
+)
+SELECT count(*) AS pairs, count(*) FILTER (WHERE label NOT IN ('FAKE', 'REAL')) AS unscored,
+       count(*) FILTER (WHERE label = 'FAKE' AND verdict = 'fake') AS tp,
+       count(*) FILTER (WHERE label = 'FAKE' AND verdict = 'real') AS fp,
+       count(*) FILTER (WHERE label = 'REAL' AND verdict = 'fake') AS fn,
+       count(*) FILTER (WHERE label = 'REAL' AND verdict = 'real') AS tn,
+       (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
+       tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall
+FROM pairs
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -621,4 +678,7 @@ BY_JOB = {
     "hot_feed_dwell": HOT_FEED_DWELL,
     "feed_freshness": FEED_FRESHNESS,
     "anti_join_seen_ids": ANTI_JOIN_SEEN_IDS,
+    "parse_scoring_replies": PARSE_SCORING_REPLIES,
+    "scoring_health_by_hour": SCORING_HEALTH_BY_HOUR,
+    "evaluate_predictions_against_verdicts": EVALUATE_PREDICTIONS_AGAINST_VERDICTS,
 }
