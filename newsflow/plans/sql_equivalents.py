@@ -640,6 +640,41 @@ SELECT count(*) AS pairs, count(*) FILTER (WHERE label NOT IN ('FAKE', 'REAL'))
 FROM pairs
 """
 
+_DEDUPED_PAGES = """
+WITH p AS (
+  SELECT fetch_seq, any_value(feed_url) AS feed_url, any_value(fetched_at) AS fetched_at,
+         any_value(status) AS status, any_value(body) AS body
+  FROM listing_pages GROUP BY fetch_seq
+)"""
+
+QUARANTINE_BAD_PAGES = _DEDUPED_PAGES + """
+, t AS (
+  SELECT *, coalesce(try(json_type(body::JSON)), '') AS body_type,
+         try(json_type(body::JSON, '$.data.children')) AS children_type
+  FROM p WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL
+)
+SELECT fetch_seq, feed_url, fetched_at, status,
+       CASE WHEN body_type <> 'OBJECT' THEN 'malformed' ELSE 'no_children' END AS reason,
+       CAST(length(body) AS INTEGER) AS body_chars
+FROM t WHERE body_type <> 'OBJECT' OR coalesce(children_type, '') <> 'ARRAY'
+"""
+
+QUARANTINE_BAD_MESSAGES = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS rn, partition, "offset", timestamp, key, value, try(decode(value)) AS v
+  FROM news_topic
+), objects AS (
+  SELECT rn, json_type(v::JSON, '$.id') AS id_type, json_extract_string(v::JSON, '$.id') AS id FROM r
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'
+)
+SELECT r.partition, r."offset", r.timestamp,
+       CASE WHEN r.value IS NULL THEN 'null_value' WHEN o.rn IS NULL THEN 'not_json' ELSE 'no_id' END AS reason,
+       {_dec("r.key")} AS key_text
+FROM r LEFT JOIN objects o USING (rn)
+WHERE r.value IS NULL OR o.rn IS NULL OR coalesce(o.id_type, 'NULL') = 'NULL'
+   OR (o.id_type = 'VARCHAR' AND o.id = '')
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -681,4 +716,6 @@ BY_JOB = {
     "parse_scoring_replies": PARSE_SCORING_REPLIES,
     "scoring_health_by_hour": SCORING_HEALTH_BY_HOUR,
     "evaluate_predictions_against_verdicts": EVALUATE_PREDICTIONS_AGAINST_VERDICTS,
+    "quarantine_bad_pages": QUARANTINE_BAD_PAGES,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
 }
