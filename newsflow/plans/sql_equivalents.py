@@ -675,6 +675,34 @@ WHERE r.value IS NULL OR o.rn IS NULL OR coalesce(o.id_type, 'NULL') = 'NULL'
    OR (o.id_type = 'VARCHAR' AND o.id = '')
 """
 
+def _number_or_zero(text: str) -> str:
+    """SQL for trimmed text read as a decimal or scientific number; unreadable or NaN gives 0."""
+    t = _stripped(text)
+    return (f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') AND NOT isnan(try_cast({t} AS DOUBLE)) "
+            f"THEN coalesce(try_cast({t} AS DOUBLE), 0.0) ELSE 0.0 END")
+
+
+def _iso_utc(text: str) -> str:
+    """SQL for ISO-8601 UTC text with 0-9 fraction digits and a trailing Z, cut to microseconds; else null."""
+    return (f"CASE WHEN regexp_matches({text}, '{_ISO}') "
+            f"THEN try_cast(replace(regexp_replace({text}, '([.][0-9]{{6}})[0-9]+Z$', '\\1Z'), 'Z', '+00') "
+            f"AS TIMESTAMPTZ) END")
+
+
+SCAN_STORE_LATEST = "WITH latest AS (" + COMPACT_STORE_SNAPSHOT + "), texts AS (SELECT " + ", ".join(
+    [f'{_dec("row_key")} AS id'] + [f"coalesce({_dec(c)}, '') AS {c}" for c in _CELLS]
+) + f""" FROM latest)
+SELECT id, source, subreddit, title, author, {_number_or_zero("score")} AS score,
+       {_number_or_zero("num_comments")} AS num_comments, url, permalink, ingested_at,
+       {_iso_utc("ingested_at")} AS ingested_at_dt,
+       CASE WHEN upper({_stripped("prediction_label")}) IN ('LABEL_0', 'REAL', 'TRUE') THEN 'REAL'
+            WHEN upper({_stripped("prediction_label")}) IN ('LABEL_1', 'FAKE', 'FALSE') THEN 'FAKE'
+            WHEN upper({_stripped("prediction_label")}) = '' THEN 'UNKNOWN'
+            ELSE upper({_stripped("prediction_label")}) END AS prediction_label,
+       {_number_or_zero("prediction_confidence")} AS prediction_confidence
+FROM texts
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -718,4 +746,5 @@ BY_JOB = {
     "evaluate_predictions_against_verdicts": EVALUATE_PREDICTIONS_AGAINST_VERDICTS,
     "quarantine_bad_pages": QUARANTINE_BAD_PAGES,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
+    "scan_store_latest": SCAN_STORE_LATEST,
 }
