@@ -703,6 +703,13 @@ SELECT id, source, subreddit, title, author, {_number_or_zero("score")} AS score
 FROM texts
 """
 
+LIVE_FEED = "WITH s AS (" + SCAN_STORE_LATEST + """)
+SELECT row_number() OVER (ORDER BY ingested_at_dt DESC NULLS LAST, id) AS rank, id, ingested_at, title, subreddit,
+       source, prediction_label, printf('%.2f%%', prediction_confidence * 100) AS confidence_pct, score,
+       num_comments, url
+FROM s
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -747,4 +754,5 @@ BY_JOB = {
     "quarantine_bad_pages": QUARANTINE_BAD_PAGES,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
     "scan_store_latest": SCAN_STORE_LATEST,
+    "live_feed": LIVE_FEED,
 }
