@@ -710,6 +710,40 @@ SELECT row_number() OVER (ORDER BY ingested_at_dt DESC NULLS LAST, id) AS rank,
 FROM s
 """
 
+RECENT_ARTICLES = "WITH f AS (" + LIVE_FEED + """)
+SELECT CAST(rank AS INTEGER) AS rank, id,
+       '**[' || prediction_label || ']** ' || title || '  ' || chr(10) || 'Subreddit: `' || subreddit
+       || '` | Source: `' || source || '` | Confidence: `' || confidence_pct || '`  ' || chr(10)
+       || '[Open Article](' || url || ')' AS card
+FROM f WHERE rank <= 20
+"""
+
+LISTING_FIELD_QUALITY = _SIGHTINGS + f"""
+, per_feed AS (SELECT feed_url, count(*) AS pages FROM good GROUP BY feed_url
+), k AS (
+  SELECT feed_url, json_extract_string(c, '$.id') AS id, json_extract_string(c, '$.score') AS score,
+         json_type(c, '$.created_utc') AS created_type, json_extract_string(c, '$.author') AS author,
+         json_extract_string(c, '$.title') AS title
+  FROM sightings
+), a AS (
+  SELECT feed_url, count(*) AS children,
+         count(*) FILTER (WHERE coalesce(length(id), 0) = 0) AS missing_id,
+         count(*) FILTER (WHERE regexp_full_match(id, '{_WS}+')) AS space_id,
+         count(*) FILTER (WHERE score IS NULL OR NOT regexp_full_match({_stripped("score")}, '{_NUMBER}'))
+           AS bad_score,
+         count(*) FILTER (WHERE coalesce(created_type, '') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+           AS missing_created,
+         count(*) FILTER (WHERE author IS NULL OR author = '[deleted]') AS gone_author,
+         count(*) FILTER (WHERE title IS NULL OR regexp_full_match(title, '{_WS}*')) AS blank_title
+  FROM k GROUP BY feed_url
+)
+SELECT p.feed_url, p.pages, coalesce(a.children, 0) AS children, coalesce(a.missing_id, 0) AS missing_id,
+       coalesce(a.space_id, 0) AS space_id, coalesce(a.bad_score, 0) AS bad_score,
+       coalesce(a.missing_created, 0) AS missing_created, coalesce(a.gone_author, 0) AS gone_author,
+       coalesce(a.blank_title, 0) AS blank_title
+FROM per_feed p LEFT JOIN a USING (feed_url)
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -755,4 +789,6 @@ BY_JOB = {
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
     "scan_store_latest": SCAN_STORE_LATEST,
     "live_feed": LIVE_FEED,
+    "recent_articles": RECENT_ARTICLES,
+    "listing_field_quality": LISTING_FIELD_QUALITY,
 }
