@@ -744,6 +744,26 @@ SELECT p.feed_url, p.pages, coalesce(a.children, 0) AS children, coalesce(a.miss
 FROM per_feed p LEFT JOIN a USING (feed_url)
 """
 
+TOPIC_INTEGRITY_CHECK = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS rn, partition, "offset", key, value, try(decode(value)) AS v FROM news_topic
+), ids AS (
+  SELECT rn, json_extract_string(v::JSON, '$.id') AS id FROM r
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT' AND json_type(v::JSON, '$.id') = 'VARCHAR'
+)
+SELECT partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) - count(DISTINCT {{'k': key, 'v': value}}) AS repeats,
+       count(*) FILTER (WHERE ids.id IS NOT NULL AND (key IS NULL OR {_dec("key")} <> ids.id)) AS key_mismatch
+FROM r LEFT JOIN ids USING (rn) GROUP BY partition
+"""
+
+TOPIC_INSPECT = """
+SELECT partition, "offset", try(decode(key)) AS key_text, try(decode(value)) AS value_text, timestamp
+FROM news_topic
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -791,4 +811,6 @@ BY_JOB = {
     "live_feed": LIVE_FEED,
     "recent_articles": RECENT_ARTICLES,
     "listing_field_quality": LISTING_FIELD_QUALITY,
+    "topic_integrity_check": TOPIC_INTEGRITY_CHECK,
+    "topic_inspect": TOPIC_INSPECT,
 }
