@@ -764,6 +764,22 @@ SELECT partition, "offset", try(decode(key)) AS key_text, try(decode(value)) AS
 FROM news_topic
 """
 
+TITLE_TOKEN_COUNTS_BY_LABEL = f"""
+WITH latest AS (
+  SELECT row_key,
+    arg_max(title, {{'v': version, 's': put_seq}}) FILTER (WHERE title IS NOT NULL) AS title,
+    arg_max(prediction_label, {{'v': version, 's': put_seq}}) FILTER (WHERE prediction_label IS NOT NULL) AS lab
+  FROM store_puts GROUP BY row_key
+), posts AS (
+  SELECT row_key, {_normalized_label("lab")} AS label,
+         regexp_extract_all(coalesce({_dec("title")}, ''), '[A-Za-z0-9]+') AS tokens
+  FROM latest
+), uses AS (
+  SELECT row_key, label, lower(unnest(tokens)) AS token FROM posts
+)
+SELECT label, token, count(DISTINCT row_key) AS posts, count(*) AS occurrences FROM uses GROUP BY label, token
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -813,4 +829,5 @@ BY_JOB = {
     "listing_field_quality": LISTING_FIELD_QUALITY,
     "topic_integrity_check": TOPIC_INTEGRITY_CHECK,
     "topic_inspect": TOPIC_INSPECT,
+    "title_token_counts_by_label": TITLE_TOKEN_COUNTS_BY_LABEL,
 }
