@@ -780,6 +780,32 @@ WITH latest AS (
 SELECT label, token, count(DISTINCT row_key) AS posts, count(*) AS occurrences FROM uses GROUP BY label, token
 """
 
+BACKFILL_MISSING_IDS = "WITH candidates AS (" + CLASSIFY_TOPIC_TO_STORE + f"""), stored AS (
+  SELECT DISTINCT {_dec("row_key")} AS id FROM store_puts
+)
+SELECT c.* FROM candidates c WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.id = c.id)
+"""
+
+END_TO_END_HEADLINE_SUMMARY = "WITH posts AS (" + INGEST_PAGES_TO_TOPIC + f"""), t AS (
+  SELECT {_stripped("title")} AS stripped FROM posts
+), scored AS (
+  SELECT stripped,
+    list_sum(list_transform(regexp_extract_all(stripped, '[A-Za-z0-9]+'),
+                            lambda w: ('0x' || substr(md5(lower(w)), 1, 2))::INTEGER - 128)) AS z
+  FROM t
+), labelled AS (
+  SELECT CASE WHEN stripped = '' THEN 'UNKNOWN' WHEN stripped = '__fail__' THEN 'ERROR'
+              WHEN coalesce(z, 0) > 0 THEN 'LABEL_1' ELSE 'LABEL_0' END AS label,
+         CASE WHEN stripped = '' OR stripped = '__fail__' THEN 0.0
+              ELSE 1.0 / (1.0 + exp(-abs(coalesce(z, 0)) / 256.0)) END AS confidence
+  FROM scored
+)
+SELECT count(*) AS posts, count(*) FILTER (WHERE label = 'LABEL_1') AS fake,
+       count(*) FILTER (WHERE label = 'LABEL_0') AS real, count(*) FILTER (WHERE label = 'UNKNOWN') AS unknown,
+       count(*) FILTER (WHERE label = 'ERROR') AS error, coalesce(avg(confidence), 0.0) AS mean_confidence
+FROM labelled
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -830,4 +856,6 @@ BY_JOB = {
     "topic_integrity_check": TOPIC_INTEGRITY_CHECK,
     "topic_inspect": TOPIC_INSPECT,
     "title_token_counts_by_label": TITLE_TOKEN_COUNTS_BY_LABEL,
+    "backfill_missing_ids": BACKFILL_MISSING_IDS,
+    "end_to_end_headline_summary": END_TO_END_HEADLINE_SUMMARY,
 }
