@@ -806,6 +806,39 @@ SELECT count(*) AS posts, count(*) FILTER (WHERE label = 'LABEL_1') AS fake,
 FROM labelled
 """
 
+RESCORE_ERROR_ROWS = f"""
+WITH latest AS (
+  SELECT row_key,
+    arg_max(title, {{'v': version, 's': put_seq}}) FILTER (WHERE title IS NOT NULL) AS title,
+    arg_max(prediction_label, {{'v': version, 's': put_seq}}) FILTER (WHERE prediction_label IS NOT NULL) AS lab
+  FROM store_puts GROUP BY row_key
+), err AS (
+  SELECT {_dec("row_key")} AS id, coalesce({_dec("title")}, '') AS title FROM latest
+  WHERE upper({_stripped("coalesce(" + _dec("lab") + ", '')")}) = 'ERROR'
+), scored AS (
+  SELECT id, title, {_stripped("title")} AS stripped,
+    list_sum(list_transform(regexp_extract_all({_stripped("title")}, '[A-Za-z0-9]+'),
+                            lambda w: ('0x' || substr(md5(lower(w)), 1, 2))::INTEGER - 128)) AS z
+  FROM err
+)
+SELECT id, title,
+  CASE WHEN stripped = '' THEN 'UNKNOWN' WHEN stripped = '__fail__' THEN 'ERROR'
+       WHEN coalesce(z, 0) > 0 THEN 'LABEL_1' ELSE 'LABEL_0' END AS prediction_label,
+  CASE WHEN stripped = '' OR stripped = '__fail__' THEN 0.0
+       ELSE 1.0 / (1.0 + exp(-abs(coalesce(z, 0)) / 256.0)) END AS prediction_confidence
+FROM scored
+"""
+
+REPLAY_TOPIC_INTO_STORE = "WITH replay AS (" + CLASSIFY_TOPIC_TO_STORE + "), latest AS (" + \
+    COMPACT_STORE_SNAPSHOT + "), existing AS (SELECT " + ", ".join(
+        [f'{_dec("row_key")} AS id'] + [f"coalesce({_dec(c)}, '') AS {c}" for c in _CELLS]) + """ FROM latest)
+SELECT * FROM replay
+UNION ALL
+SELECT id, """ + ", ".join(_STORE_FIELDS) + f""", prediction_label,
+       {_number_or_zero("prediction_confidence")} AS prediction_confidence
+FROM existing e WHERE NOT EXISTS (SELECT 1 FROM replay r WHERE r.id = e.id)
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -858,4 +891,6 @@ BY_JOB = {
     "title_token_counts_by_label": TITLE_TOKEN_COUNTS_BY_LABEL,
     "backfill_missing_ids": BACKFILL_MISSING_IDS,
     "end_to_end_headline_summary": END_TO_END_HEADLINE_SUMMARY,
+    "rescore_error_rows": RESCORE_ERROR_ROWS,
+    "replay_topic_into_store": REPLAY_TOPIC_INTO_STORE,
 }
