@@ -839,6 +839,40 @@ SELECT id, """ + ", ".join(_STORE_FIELDS) + f""", prediction_label,
 FROM existing e WHERE NOT EXISTS (SELECT 1 FROM replay r WHERE r.id = e.id)
 """
 
+CLASSIFY_LABELLED_TITLES = f"""
+WITH t AS (
+  SELECT label_id, title, coalesce({_stripped("title")}, '') AS stripped FROM headline_labels
+), scored AS (
+  SELECT *,
+    list_sum(list_transform(regexp_extract_all(stripped, '[A-Za-z0-9]+'),
+                            lambda w: ('0x' || substr(md5(lower(w)), 1, 2))::INTEGER - 128)) AS z
+  FROM t
+)
+SELECT label_id, title,
+  CASE WHEN stripped = '' THEN 'UNKNOWN' WHEN stripped = '__fail__' THEN 'ERROR'
+       WHEN coalesce(z, 0) > 0 THEN 'LABEL_1' ELSE 'LABEL_0' END AS prediction_label,
+  CASE WHEN stripped = '' OR stripped = '__fail__' THEN 0.0
+       ELSE 1.0 / (1.0 + exp(-abs(coalesce(z, 0)) / 256.0)) END AS prediction_confidence
+FROM scored
+"""
+
+CALIBRATION_BY_CONFIDENCE_BIN = _STORE_VIEW + f"""
+, verdicts AS (
+  SELECT post_id, arg_max(v, {{'t': labelled_at, 'id': label_id}}) AS verdict
+  FROM (SELECT post_id, labelled_at, label_id, lower({_stripped("verdict")}) AS v FROM headline_labels
+        WHERE post_id IS NOT NULL)
+  WHERE v IN ('fake', 'real') GROUP BY post_id
+), pairs AS (
+  SELECT v.verdict, p.label, p.confidence,
+         CAST(least(greatest(floor(p.confidence * 10.0), 0), 9) AS INTEGER) AS bin
+  FROM verdicts v JOIN view p ON {_dec("p.row_key")} = v.post_id
+  WHERE p.label IN ('FAKE', 'REAL')
+)
+SELECT bin, count(*) AS posts, count(*) FILTER (WHERE lower(label) = verdict) AS correct,
+       count(*) FILTER (WHERE lower(label) = verdict) / count(*) AS accuracy, avg(confidence) AS mean_confidence
+FROM pairs GROUP BY bin
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -893,4 +927,6 @@ BY_JOB = {
     "end_to_end_headline_summary": END_TO_END_HEADLINE_SUMMARY,
     "rescore_error_rows": RESCORE_ERROR_ROWS,
     "replay_topic_into_store": REPLAY_TOPIC_INTO_STORE,
+    "classify_labelled_titles": CLASSIFY_LABELLED_TITLES,
+    "calibration_by_confidence_bin": CALIBRATION_BY_CONFIDENCE_BIN,
 }
