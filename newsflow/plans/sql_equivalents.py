@@ -873,6 +873,22 @@ SELECT bin, count(*) AS posts, count(*) FILTER (WHERE lower(label) = verdict) AS
 FROM pairs GROUP BY bin
 """
 
+HOURLY_FIRST_SEEN_COUNTS = _TOPIC_FIRSTS + """
+, ev AS (
+  SELECT partition, "offset", timestamp, id, subreddit, epoch_us(timestamp) AS us,
+         max(epoch_us(timestamp)) OVER (PARTITION BY partition ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM valid
+), firsts AS (
+  SELECT id, arg_min({'ts': timestamp, 'sub': subreddit, 'late': coalesce(prev - us > 86400000000, false)},
+                     {'p': partition, 'o': "offset"}) AS f
+  FROM ev GROUP BY id
+)
+SELECT date_trunc('hour', f.ts) AS window_start, date_trunc('hour', f.ts) + INTERVAL 1 HOUR AS window_end,
+       coalesce(f.sub, '') AS subreddit, count(*) AS new_posts
+FROM firsts WHERE NOT f.late GROUP BY 1, 2, 3
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -929,4 +945,5 @@ BY_JOB = {
     "replay_topic_into_store": REPLAY_TOPIC_INTO_STORE,
     "classify_labelled_titles": CLASSIFY_LABELLED_TITLES,
     "calibration_by_confidence_bin": CALIBRATION_BY_CONFIDENCE_BIN,
+    "hourly_first_seen_counts": HOURLY_FIRST_SEEN_COUNTS,
 }
