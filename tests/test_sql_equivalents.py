@@ -77,3 +77,29 @@ def test_archive_rows_equal_sql(spark, request, which):
     cols, rows = duck(folder, q.ARCHIVE_TOPIC_BY_DAY)
     t = tables.news_topic(spark, folder).withColumn("day", F.to_date("timestamp"))
     same_rows(t, cols, [tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r) for r in rows])
+
+
+def test_hourly_counts_drop_a_late_first_record_like_sql(spark):
+    import datetime as dt
+    import json
+
+    from newsflow.operators import topic as tp
+    from newsflow.session import new_work_dir
+    from newsflow.sources.tables import NEWS_TOPIC
+
+    t0 = dt.datetime(2026, 2, 2, 10, 0, 0)
+    # Invented topic records: c's first record is 25 hours behind an earlier one, so c never counts.
+    recs = [("a", 0), ("b", 30), ("c", 5), ("d", 7), ("c", 31)]
+    rows = [(bytearray(i.encode()), bytearray(json.dumps({"id": i, "subreddit": "x"}).encode()), "news", 0, off,
+             t0 + dt.timedelta(hours=h), 0) for off, (i, h) in enumerate(recs)]
+    rows.append((None, bytearray(b"not json"), "news", 0, len(recs), t0, 0))
+    folder = new_work_dir(spark, "test-late-hourly")
+    spark.createDataFrame(rows, NEWS_TOPIC).coalesce(1).write.parquet(os.path.join(folder, "news_topic"))
+    got = tp.hourly_first_seen_counts(spark.read.parquet(os.path.join(folder, "news_topic")))
+    assert sorted((r.window_start, r.new_posts) for r in got.collect()) == [
+        (t0, 1), (t0 + dt.timedelta(hours=7), 1), (t0 + dt.timedelta(hours=30), 1)]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW news_topic AS SELECT * FROM read_parquet('{folder}/news_topic/*.parquet')")
+    res = con.execute(q.HOURLY_FIRST_SEEN_COUNTS)
+    same_rows(got, [d[0] for d in res.description], res.fetchall())
