@@ -889,6 +889,41 @@ SELECT date_trunc('hour', f.ts) AS window_start, date_trunc('hour', f.ts) + INTE
 FROM firsts WHERE NOT f.late GROUP BY 1, 2, 3
 """
 
+_TITLE_TOKEN_SETS = f"""
+WITH t AS (
+  SELECT {_dec("row_key")} AS id,
+         arg_max(title, {{'v': version, 's': put_seq}}) FILTER (WHERE title IS NOT NULL) AS title
+  FROM store_puts GROUP BY row_key
+), uses AS (
+  SELECT DISTINCT id, lower(unnest(regexp_extract_all(coalesce({_dec("title")}, ''), '[A-Za-z0-9]+'))) AS token
+  FROM t
+), sizes AS (
+  SELECT id, count(*) AS n FROM uses GROUP BY id HAVING count(*) >= 3
+), toks AS (
+  SELECT u.id, u.token FROM uses u JOIN sizes USING (id)
+), pairs AS (
+  SELECT a.id AS id_a, b.id AS id_b, count(*) AS shared
+  FROM toks a JOIN toks b ON a.token = b.token AND a.id < b.id GROUP BY 1, 2
+), edges AS (
+  SELECT p.id_a, p.id_b, p.shared / (sa.n + sb.n - p.shared) AS jaccard
+  FROM pairs p JOIN sizes sa ON sa.id = p.id_a JOIN sizes sb ON sb.id = p.id_b
+  WHERE p.shared / (sa.n + sb.n - p.shared) >= 0.8
+)"""
+
+NEAR_DUPLICATE_TITLE_PAIRS = _TITLE_TOKEN_SETS + """
+SELECT id_a, id_b, jaccard FROM edges
+"""
+
+REPOST_CLUSTERS = "WITH RECURSIVE " + _TITLE_TOKEN_SETS.strip()[len("WITH "):] + """
+, links AS (SELECT id_a AS x, id_b AS y FROM edges UNION ALL SELECT id_b, id_a FROM edges
+), reach(id, root) AS (
+  SELECT DISTINCT x, x FROM links
+  UNION
+  SELECT l.y, r.root FROM reach r JOIN links l ON l.x = r.id
+), labels AS (SELECT id, min(root) AS cluster_id FROM reach GROUP BY id)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -946,4 +981,6 @@ BY_JOB = {
     "classify_labelled_titles": CLASSIFY_LABELLED_TITLES,
     "calibration_by_confidence_bin": CALIBRATION_BY_CONFIDENCE_BIN,
     "hourly_first_seen_counts": HOURLY_FIRST_SEEN_COUNTS,
+    "near_duplicate_title_pairs": NEAR_DUPLICATE_TITLE_PAIRS,
+    "repost_clusters": REPOST_CLUSTERS,
 }
