@@ -103,3 +103,26 @@ def test_hourly_counts_drop_a_late_first_record_like_sql(spark):
     con.execute(f"CREATE VIEW news_topic AS SELECT * FROM read_parquet('{folder}/news_topic/*.parquet')")
     res = con.execute(q.HOURLY_FIRST_SEEN_COUNTS)
     same_rows(got, [d[0] for d in res.description], res.fetchall())
+
+
+def test_similarity_jobs_equal_sql_on_made_up_chains(spark):
+    from newsflow.session import new_work_dir
+    from newsflow.sources.tables import STORE_CELLS, STORE_PUTS
+
+    from .test_similarity import made_up_titles
+
+    rows = []
+    for seq, (i, title) in enumerate(made_up_titles()):
+        cells = {c: None for c in STORE_CELLS}
+        cells["title"] = None if title is None else bytearray(title.encode())
+        rows.append((seq, bytearray(i.encode()), 1000 + seq, *[cells[c] for c in STORE_CELLS]))
+    folder = new_work_dir(spark, "test-similarity-sql")
+    spark.createDataFrame(rows, STORE_PUTS).coalesce(1).write.parquet(os.path.join(folder, "store_puts.parquet"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW store_puts AS SELECT * FROM read_parquet('{folder}/store_puts.parquet/*.parquet')")
+    for name in ["near_duplicate_title_pairs", "repost_clusters"]:
+        res = con.execute(q.BY_JOB[name])
+        got = getattr(batch, name)(spark, folder)
+        want = res.fetchall()
+        assert len(want) > 20
+        same_rows(got, [d[0] for d in res.description], want)
