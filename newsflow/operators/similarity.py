@@ -119,7 +119,7 @@ def near_duplicate_pairs(titles: DataFrame, threshold: float = 0.8, min_tokens:
     ).filter(F.col("id_a") != F.col("id_b"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph by min-label propagation with pointer jumping.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type. Returns ``node, component``
@@ -127,7 +127,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     checkpointed once (into ``spark.checkpoint.dir``) so rounds never recompute
     the join that produced it; each round is a join and an aggregate over the
     edges, and its labels are checkpointed too, so a lost executor only costs
-    the current round and the plan stays one round deep.
+    the current round and the plan stays one round deep. Rounds continue until
+    no label changes, so the result is always the exact components.
     """
     from newsflow.session import work_root
 
@@ -137,7 +138,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     ).filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("comp")) \
         .withColumnRenamed("src", "node").checkpoint()
-    for _ in range(max_iterations):
+    while True:
         # Each node takes the least label among itself and its neighbours.
         nbr = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("comp").alias("nc"))
         new = labels.join(nbr.withColumnRenamed("src", "node"), "node", "left").select(
