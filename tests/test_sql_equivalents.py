@@ -126,3 +126,21 @@ def test_similarity_jobs_equal_sql_on_made_up_chains(spark):
         want = res.fetchall()
         assert len(want) > 20
         same_rows(got, [d[0] for d in res.description], want)
+
+
+@pytest.mark.parametrize("name", ["quarantine_bad_pages", "listing_field_quality", "ingest_pages_to_topic",
+                                  "flatten_listing_sightings", "post_sighting_history"])
+def test_listing_jobs_equal_sql_on_made_up_bad_pages(spark, name):
+    from newsflow.session import new_work_dir
+
+    from .test_store_and_ingest import made_up_pages
+
+    folder = new_work_dir(spark, "test-pages-sql")
+    made_up_pages(spark).coalesce(1).write.parquet(os.path.join(folder, "listing_pages.parquet"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW listing_pages AS SELECT * FROM read_parquet('{folder}/listing_pages.parquet/*.parquet')")
+    res = con.execute(q.BY_JOB[name])
+    want = res.fetchall()
+    assert want
+    same_rows(getattr(batch, name)(spark, folder), [d[0] for d in res.description], want)
