@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import decontamination, packing, sharding, token_counts
+from newsflow.llm import decontamination, neighbours, packing, sharding, token_counts
 from newsflow.session import prepare
 
 
@@ -49,3 +49,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.filter("vec_id % 100 = 0"), 10)
