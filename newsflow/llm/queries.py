@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import decontamination, neighbours, packing, sharding, token_counts
+from newsflow.llm import decontamination, neighbours, packing, sharding, token_counts, toxicity
 from newsflow.session import prepare
 
 
@@ -55,3 +55,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.search(vectors, vectors.filter("vec_id % 100 = 0"), 10)
+
+
+def held_out() -> Column:
+    """Documents that no model learns from: a fifth, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, by a model fitted on the labelled ones that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(docs, table(spark, folder, "labels").filter(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), toxicity.score("text", model, docs).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
