@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.llm import decontamination, neighbours, packing, sharding, token_counts, toxicity
+from newsflow.llm.near_duplicates import near_duplicate_groups
 from newsflow.session import prepare
 
 
@@ -68,3 +69,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, folder, "labels").filter(~held_out()))
     return docs.select("doc_id", held_out().alias("held_out"), toxicity.score("text", model, docs).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
