@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm import decontamination, neighbours, packing, sharding, token_counts, toxicity
 from newsflow.llm.near_duplicates import near_duplicate_groups
+from newsflow.llm.repeated_passages import repeat_report
 from newsflow.session import prepare
 
 
@@ -74,3 +75,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document stand in passages of 100 bytes that appear earlier in the corpus, and a checksum of the rest."""
+    return repeat_report(table(spark, folder, "documents"))
