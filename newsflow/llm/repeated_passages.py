@@ -2,7 +2,7 @@
 
 A passage is any string of :data:`LENGTH` bytes. Sorting every suffix of a corpus
 would take eight bytes and more for each byte of text, so suffixes are sampled at
-places that the text itself chooses: of the 32-byte strings within a passage, the
+places that the text itself chooses: of the 56-byte strings within a passage, the
 one with the least hash is its anchor. Copies of a passage have their anchors at
 the same place, so no copy is missed.
 
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.llm.near_duplicates import ODD, mixed
-from newsflow.llm.tables import text_slices
+from newsflow.llm.tables import text_slices, written
 
 #: Bytes of a passage, and of the strings among which its anchor is chosen.
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 56
 
 #: Bytes of text hashed at once, small enough for the processor's cache.
 PART_BYTES = 256 << 10
@@ -42,8 +42,8 @@ BATCH = 2_000_000
 BYTES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
 BASE = 0xD6E8FEB86659FD93
 
-#: ``first`` and ``last`` start of consecutive passages of a document. ``repeat``: they stand earlier, are to be looked at singly, or it isn't known.
-FOUND = "anchor long, around long, doc_id {id}, copy long, first int, last int, repeat boolean"
+#: ``first`` is where a passage starts in a document, and ``more`` the number of passages that start right after it. ``repeat``: they stand earlier, are to be looked at singly, or it isn't known.
+FOUND = "anchor long, around long, doc_id {id}, copy long, first int, more int, repeat boolean"
 
 
 def joined(left: np.ndarray, n: int, right: np.ndarray, m: int) -> np.ndarray:
@@ -80,7 +80,7 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchored(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """``owner, anchor, around, first, last`` of each run of passages with one anchor; ``around`` is a hash of all its bytes."""
+    """``owner, anchor, around, first, last`` of each run of passages with one anchor; ``around`` is a shorter hash of all its bytes."""
     data, bounds = flat(texts)
     if len(data) < LENGTH:
         return tuple(np.empty(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
@@ -99,7 +99,7 @@ def anchored(texts: pa.Array) -> tuple[np.ndarray, ...]:
     place = at[first]
     around = mixed(mixed(passages[first] + ODD * (place - first).astype(np.uint64)) + passages[last] + ODD * (last - first).astype(np.uint64))
     owner = np.searchsorted(bounds, first, "right") - 1
-    return owner, anchors[place], around, first - bounds[owner], last - bounds[owner]
+    return owner, anchors[place], around >> np.uint64(16), first - bounds[owner], last - bounds[owner]
 
 
 class Levels:
@@ -133,7 +133,7 @@ def found_rows(ids: pa.Array, copies: pa.Array, owner, anchor, around, first, la
     at = pa.array(owner)
     return pa.table({
         "anchor": anchor.astype(np.uint64).view(np.int64), "around": around.astype(np.uint64).view(np.int64),
-        "doc_id": ids.take(at), "copy": copies.take(at), "first": first.astype(np.int32), "last": last.astype(np.int32),
+        "doc_id": ids.take(at), "copy": copies.take(at), "first": first.astype(np.int32), "more": (last - first).astype(np.int32),
         "repeat": pa.array([repeat], pa.bool_()).take(pa.array(np.zeros(len(owner), int))),
     })
 
@@ -181,7 +181,8 @@ def first_seen(batches: Iterator[pa.RecordBatch], find: Callable) -> Iterator[pa
         if many.any():
             left = rows.filter(pa.array(singly)).combine_chunks()
             ids, copies = (pa.concat_arrays(left.column(c).chunks) for c in ("doc_id", "copy"))
-            yield from found_rows(ids, copies, np.arange(len(left)), *(left.column(c).to_numpy() for c in ("anchor", "around", "first", "last")), False).to_batches()
+            first = left.column("first").to_numpy()
+            yield from found_rows(ids, copies, np.arange(len(left)), *(left.column(c).to_numpy() for c in ("anchor", "around", "first")), first + left.column("more").to_numpy(), False).to_batches()
 
     for batch in batches:
         batch, before = new_rows(batch, before)
@@ -211,10 +212,10 @@ def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def by_passage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Single passages at the places that ``found`` leaves open, and as they are the repeats it knows."""
+    """Single passages at the places that ``repeats`` leaves open, and as they are the repeats it knows."""
 
     def find(texts: pa.Array, batch: pa.RecordBatch, start: int) -> tuple[tuple, tuple]:
-        found = batch.column("found").slice(start, len(texts))
+        found = batch.column("repeats").slice(start, len(texts))
         row = np.repeat(np.arange(len(found)), pc.list_value_length(found).fill_null(0).to_numpy())
         first, last, repeat = (found.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
         order = np.lexsort([first, row])
@@ -228,7 +229,7 @@ def by_passage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return known, (at, at.astype(np.uint64), at.astype(np.uint64), at, at)
         place = at + bounds[owner]
         passage = hashes(data, LENGTH)[place]
-        return known, (owner, mixed(passage), mixed(passage ^ hashes(data, ANCHOR)[place]), at, at)
+        return known, (owner, mixed(passage), mixed(passage ^ hashes(data, ANCHOR)[place]) >> np.uint64(32), at, at)
 
     return first_seen(batches, find)
 
@@ -241,7 +242,7 @@ def repeats(found: DataFrame) -> DataFrame:
         .withColumn("differ", F.min("around").over(anchor) != F.max("around").over(anchor)) \
         .withColumn("repeat", F.coalesce("repeat", F.when(F.col("place") > 1, True).when(F.col("differ"), False))) \
         .filter("repeat is not null").groupBy("doc_id", "copy") \
-        .agg(F.collect_list(F.struct("first", "last", "repeat")).alias("found"))
+        .agg(F.collect_list(F.struct("first", (F.col("first") + F.col("more")).alias("last"), "repeat")).alias("found"))
 
 
 def text_copy() -> Column:
@@ -259,24 +260,18 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     column named ``repeats`` is replaced; all others and all rows are kept.
     """
     schema = FOUND.format(id=docs.schema["doc_id"].dataType.simpleString())
-    texts = docs.select("doc_id", "text", text_copy().alias("copy"))
-    found = repeats(texts.filter(F.octet_length("text") >= LENGTH).sortWithinPartitions("doc_id", "copy").mapInArrow(by_anchor, schema))
-
-    def beside(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-        found = found.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("found").alias("repeats"))
-        same = (rows["copy"] == found["_copy"]) & rows["doc_id"].eqNullSafe(found["_id"])
-        return rows.join(found, same, how).drop("_id", "_copy")
-
-    singly = beside(texts, found, "inner").select("doc_id", "text", "copy", F.col("repeats").alias("found"))
-    found = repeats(singly.sortWithinPartitions("doc_id", "copy").mapInArrow(by_passage, schema)) \
-        .withColumn("found", F.filter("found", lambda x: x["repeat"]))
-    if set(docs.columns) == {"doc_id", "text"}:
-        # The same columns as above, so Spark moves the texts only once.
-        return beside(texts, found, "left").drop("copy")
-    other = docs.drop("repeats").withColumn("_text_copy", text_copy())
-    found = found.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("found").alias("repeats"))
-    same = (F.col("_text_copy") == F.col("_copy")) & other["doc_id"].eqNullSafe(found["_id"])
-    return other.join(found, same, "left").drop("_id", "_copy", "_text_copy")
+    docs = docs.drop("repeats").withColumn("_copy", text_copy())
+    texts = docs.select("doc_id", "text", F.col("_copy").alias("copy"))
+
+    def beside(rows: DataFrame, copy: str, found: DataFrame, how: str) -> DataFrame:
+        found = found.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_same"), F.col("found").alias("repeats"))
+        return rows.join(found, rows["doc_id"].eqNullSafe(F.col("_id")) & (rows[copy] == F.col("_same")), how).drop("_id", "_same")
+
+    long_enough = texts.filter(F.octet_length("text") >= LENGTH).sortWithinPartitions("doc_id", "copy")
+    open_or_known = written(repeats(long_enough.mapInArrow(by_anchor, schema)), "repeated-anchors")
+    singly = beside(texts, "copy", open_or_known, "inner").sortWithinPartitions("doc_id", "copy")
+    found = repeats(singly.mapInArrow(by_passage, schema)).withColumn("found", F.filter("found", lambda x: x["repeat"]))
+    return beside(docs, "_copy", written(found, "repeated-passages"), "left").drop("_copy")
 
 
 def kept_parts(text: bytes, repeats: list | None) -> tuple[bytes, int]:

@@ -7,25 +7,46 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from newsflow.session import new_work_dir
+from newsflow.session import new_work_dir, prepare
+
+#: Bytes of rows that Spark hands to a Python task at once.
+BATCH_BYTES = 8 << 20
+
+#: Lets Spark delete a job's shuffle files as soon as the job ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 #: Bytes of text that a task turns into Python objects or NumPy arrays at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+
+
+def ready(spark: SparkSession) -> SparkSession:
+    """Set the session up for the operators of this package: long texts reach Python in batches of bounded size."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return prepare(spark)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back.
 
     Later steps then read files that every executor can see, so a lost
-    executor costs a re-read and not the steps before. The folder stays, as
+    executor costs a re-read and not the steps before, and the shuffle files
+    behind ``df`` are no longer needed. The folder stays, as
     the returned DataFrame reads it lazily; it lies under
     ``spark.checkpoint.dir`` and goes when that folder is cleaned.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
