@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.llm import decontamination, near_duplicates, packing, repeated_passages, toxicity
 from newsflow.llm.queries import held_out, table, tokenizer_file
-from newsflow.llm.tables import written
-from newsflow.session import prepare
+from newsflow.llm.tables import ready, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,13 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    prepare(spark)
+    ready(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that stand in an earlier one."""
-    prepare(spark)
+    ready(spark)
     return repeated_passages.without_repeats(docs)
 
 

@@ -62,7 +62,7 @@ class ByteTokenizer:
         ranks = {bytes(letters[c] for c in s): i for s, i in vocab.items() if s not in special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = tuple(special)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids start and end."""
@@ -74,12 +74,12 @@ class ByteTokenizer:
         for c in chunks.distinct:
             ids = known.get(c)
             if ids is None:
-                ids = np.array(encode(c, allowed_special="all"), np.uint32)
+                ids = np.array(encode(c, allowed_special="all"), np.uint32).tobytes()
                 if len(c) < 100:
                     known[c] = ids
             parts.append(ids)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        flat, starts = np.concatenate([*parts, np.empty(0, np.uint32)]), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        flat, starts = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes
         each = sizes[chunks.codes]
         ends = np.concatenate([[0], np.cumsum(each)])
         # Place k of the output comes from its chunk's start plus k's distance from where the chunk was put.
@@ -90,6 +90,7 @@ class ByteTokenizer:
 PIECES = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
 ]))
+PIECES_ARROW = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
 
 def token_pieces(text: Column | str, tokenizer_path: str, length: int, end_id: int = 0) -> Column:
@@ -103,15 +104,17 @@ def token_pieces(text: Column | str, tokenizer_path: str, length: int, end_id: i
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = ByteTokenizer(tokenizer_path)
         for texts in batches:
-            rows = []
+            slices = []
             for part in text_slices(texts):
+                rows = []
                 ids, ends = tokenizer.encode(part)
                 for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                     own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                     first = len(own) % length or length
                     cuts = [0, *range(first, len(own) + 1, length)]
                     rows.append([{"start": s, "length": e - s, "ids": own[s:e].tobytes()} for s, e in zip(cuts, cuts[1:])])
-            yield pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])))
+                slices.append(pa.array(rows, PIECES_ARROW))
+            yield pa.concat_arrays(slices) if slices else pa.array([], PIECES_ARROW)
 
     return pieces(text)
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from newsflow.llm import decontamination, neighbours, packing, sharding, token_counts, toxicity
 from newsflow.llm.near_duplicates import near_duplicate_groups
 from newsflow.llm.repeated_passages import repeat_report
-from newsflow.session import prepare
+from newsflow.llm.tables import ready
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+    return ready(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str) -> str:

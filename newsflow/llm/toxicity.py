@@ -124,13 +124,13 @@ def signs(word: str) -> Iterator[str]:
                 yield word[:n]
 
 
-def found_signs(texts: pa.Array, restorer: Restorer, known: dict[str, list[str]], wanted=None) -> list[set[str]]:
+def found_signs(texts: pa.Array, restorer: Restorer, known: dict[str, tuple[str, ...]], wanted=None) -> list[set[str]]:
     """The signs in each text, or those of them that are ``wanted``. ``known`` remembers tokens between calls."""
     texts = pc.utf8_lower(texts)
     chunks = distinct_chunks(texts, r"(\s+)", "")
 
-    def of(words: list[str]) -> list[str]:
-        return [s for w in words for s in signs(w) if wanted is None or s in wanted]
+    def of(words: list[str]) -> tuple[str, ...]:
+        return tuple(s for w in words for s in signs(w) if wanted is None or s in wanted)
 
     if len(known) > 500_000:
         known.clear()
