@@ -105,7 +105,7 @@ class BatchModel:
             for texts in batches:
                 yield _score_batch(predict, texts)
 
-        return score(text).asNondeterministic()
+        return score.asNondeterministic()(text)
 
 
 def _score_batch(predict, texts: pd.Series) -> pd.DataFrame:

@@ -277,9 +277,9 @@ def feed_id_sets(pages: DataFrame) -> DataFrame:
 def feed_overlap(pages: DataFrame) -> DataFrame:
     """Distinct ids per feed and shared between each pair of feeds, with Jaccard.
 
-    Pairs come from an equi-join on id of the distinct (feed, id) rows; an id sits
-    in at most one row per feed, so the join emits at most one pair per feed pair
-    and id.
+    Every two feeds with sightings give a row, also if they share no id. Shared
+    ids come from an equi-join on id of the distinct (feed, id) rows; an id sits in
+    at most one row per feed, so the join emits at most one pair per feed pair and id.
     """
     ids = feed_id_sets(pages)
     sizes = ids.groupBy("feed_url").agg(F.count(F.lit(1)).alias("n"))
@@ -289,10 +289,13 @@ def feed_overlap(pages: DataFrame) -> DataFrame:
         a.join(b, "id").filter(F.col("feed_a") < F.col("feed_b"))
         .groupBy("feed_a", "feed_b").agg(F.count(F.lit(1)).alias("shared"))
     )
-    sa = sizes.select(F.col("feed_url").alias("feed_a"), F.col("n").alias("ids_a"))
-    sb = sizes.select(F.col("feed_url").alias("feed_b"), F.col("n").alias("ids_b"))
-    out = shared.join(sa, "feed_a").join(sb, "feed_b")
-    return out.select(
+    # One row for each feed: a list of the feeds polled, however many posts they hold.
+    feeds = sizes.agg(F.collect_list(F.struct("feed_url", "n")).alias("feeds"))
+    pairs = feeds.select(F.explode("feeds").alias("a"), "feeds").select("a", F.explode("feeds").alias("b")) \
+        .filter(F.col("a.feed_url") < F.col("b.feed_url")) \
+        .select(F.col("a.feed_url").alias("feed_a"), F.col("b.feed_url").alias("feed_b"),
+                F.col("a.n").alias("ids_a"), F.col("b.n").alias("ids_b"))
+    return pairs.join(shared, ["feed_a", "feed_b"], "left").fillna(0, ["shared"]).select(
         "feed_a", "feed_b", "ids_a", "ids_b", "shared",
         (F.col("shared") / (F.col("ids_a") + F.col("ids_b") - F.col("shared"))).alias("jaccard"),
     )

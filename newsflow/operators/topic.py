@@ -33,13 +33,20 @@ EVENT_NUMERIC_CREATED = T.StructType([
 ])
 
 
+def event_of(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``text`` is, or null if it is anything else, also an object with more text after it."""
+    # As the only element of an array, the object must end where the text ends.
+    events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.when((F.size(events) == 1) & F.json_object_keys(text).isNotNull(), events[0])
+
+
 def value_text(value="value") -> Column:
     return tx.col_of(value).cast("string")
 
 
 def parse_events(topic: DataFrame) -> DataFrame:
     """Every record with its event fields as text (null when missing, JSON null or not an object)."""
-    e = F.from_json(value_text(), EVENT_TEXT)
+    e = event_of(value_text(), EVENT_TEXT)
     return topic.select(
         "partition", "offset", "timestamp", "key",
         *[e[f].alias(f) for f in EVENT_FIELDS],
@@ -83,10 +90,10 @@ def first_records(topic: DataFrame, fields: list[str]) -> DataFrame:
 def quarantine_reasons(topic: DataFrame) -> DataFrame:
     """Records that cannot become a store row, with the first reason that applies."""
     text = value_text()
-    e = F.from_json(text, EVENT_TEXT)
+    e = event_of(text, EVENT_TEXT)
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_json"))
+        .when(e.isNull(), F.lit("not_json"))
         .when(F.coalesce(F.length(e["id"]), F.lit(0)) == 0, F.lit("no_id"))
     )
     r = topic.select(
@@ -99,7 +106,7 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
 def topic_integrity(topic: DataFrame) -> DataFrame:
     """Per partition: volume, offset range, null keys and values, repeated records, key/id mismatches."""
     text = value_text()
-    ev_id = F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, EVENT_TEXT)["id"])
+    ev_id = event_of(text, EVENT_TEXT)["id"]
     key_text = F.col("key").cast("string")
     mismatch = ev_id.isNotNull() & (F.col("key").isNull() | (key_text != ev_id))
     base = topic.groupBy("partition").agg(
