@@ -10,7 +10,9 @@ too many are open the fullest one closes.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ TASK_TOKENS = 64 << 20
 #: Sequences a packing task holds open.
 OPEN_SEQUENCES = 8192
 
-#: Words whose tokens a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words whose tokens a Python worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 #: How byte-level vocabularies split text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,7 +76,7 @@ class ByteTokenizer:
         for c in chunks.distinct:
             ids = known.get(c)
             if ids is None:
-                ids = np.array(encode(c, allowed_special="all"), np.uint32).tobytes()
+                ids = array("I", encode(c, allowed_special="all", disallowed_special=())).tobytes()
                 if len(c) < 100:
                     known[c] = ids
             parts.append(ids)
@@ -87,6 +89,12 @@ class ByteTokenizer:
         return ids, ends[chunks.offsets]
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(path: str) -> ByteTokenizer:
+    """The tokenizer of this worker process, which keeps the words it knows from task to task."""
+    return ByteTokenizer(path)
+
+
 PIECES = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
 ]))
@@ -102,7 +110,7 @@ def token_pieces(text: Column | str, tokenizer_path: str, length: int, end_id: i
 
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = ByteTokenizer(tokenizer_path)
+        tokenizer = tokenizer_of(tokenizer_path)
         for texts in batches:
             slices = []
             for part in text_slices(texts):
