@@ -245,29 +245,39 @@ def fetch_status_by_feed_hour(pages: DataFrame) -> DataFrame:
 def fetch_gaps(pages: DataFrame, max_gap_seconds: float = 600.0) -> DataFrame:
     """Per feed, consecutive successful fetches further apart than ``max_gap_seconds``.
 
-    Every fetch of a feed is numbered by the successes at or before it, so the
-    failures between two successes share that number and are counted by key.
+    A feed's history is sorted day by day. What lies between two days needs only
+    one row for each of them: its first and last success and its failures.
     """
     from pyspark.sql.window import Window
 
     ok = is_2xx("status") & F.col("has_body")
-    f = pages.select("feed_url", "fetched_at", "fetch_seq", ok.alias("ok"))
-    w = Window.partitionBy("feed_url").orderBy("fetched_at", "fetch_seq")
-    f = f.withColumn("seg", F.sum(F.col("ok").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    failed = (
-        f.filter(~F.col("ok")).groupBy("feed_url", "seg").agg(F.count(F.lit(1)).alias("failed_between"))
-    )
-    succ = f.filter(F.col("ok")).withColumn(
-        "gap_end", F.lead("fetched_at").over(Window.partitionBy("feed_url").orderBy("fetched_at", "fetch_seq"))
-    )
-    gaps = succ.filter(F.col("gap_end").isNotNull()).select(
-        "feed_url", "seg", F.col("fetched_at").alias("gap_start"), "gap_end",
-        tx.seconds_between("gap_end", "fetched_at").alias("gap_seconds"),
+    day = Window.partitionBy("feed_url", "day").orderBy("fetched_at", "fetch_seq")
+    failed = F.sum((~ok).cast("long"))
+    fetches = pages.select(
+        "feed_url", "fetched_at", "fetch_seq", "status", "has_body", F.to_date("fetched_at").alias("day"),
+    ).withColumn("failed", failed.over(day.rowsBetween(Window.unboundedPreceding, 0)))
+    # ``failed`` counts the day's failures up to a fetch, so two successes differ by those between them.
+    within = fetches.filter(ok).select(
+        "feed_url", F.struct("fetched_at", "failed").alias("a"), F.lead(F.struct("fetched_at", "failed")).over(day).alias("b"),
+    )
+
+    order = F.when(ok, F.struct("fetched_at", "fetch_seq"))
+    days = Window.partitionBy("feed_url").orderBy("day")
+    before = F.coalesce(F.sum("n_failed").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ends = fetches.groupBy("feed_url", "day").agg(
+        failed.alias("n_failed"),
+        F.min_by(F.struct("fetched_at", "failed"), order).alias("first"), F.max_by(F.struct("fetched_at", "failed"), order).alias("last"),
+    ).withColumn("before", before).filter(F.col("first").isNotNull())
+
+    def in_all(end: str) -> Column:
+        return F.struct(F.col(end)["fetched_at"].alias("fetched_at"), (F.col(end)["failed"] + F.col("before")).alias("failed"))
+
+    across = ends.select("feed_url", in_all("last").alias("a"), F.lead(in_all("first")).over(days).alias("b"))
+    return within.unionByName(across).filter(F.col("b").isNotNull()).select(
+        "feed_url", F.col("a.fetched_at").alias("gap_start"), F.col("b.fetched_at").alias("gap_end"),
+        tx.seconds_between("b.fetched_at", "a.fetched_at").alias("gap_seconds"),
+        (F.col("b.failed") - F.col("a.failed")).alias("failed_between"),
     ).filter(F.col("gap_seconds") > F.lit(float(max_gap_seconds)))
-    return gaps.join(failed, ["feed_url", "seg"], "left").select(
-        "feed_url", "gap_start", "gap_end", "gap_seconds",
-        F.coalesce(F.col("failed_between"), F.lit(0)).cast("bigint").alias("failed_between"),
-    )
 
 
 def feed_id_sets(pages: DataFrame) -> DataFrame:

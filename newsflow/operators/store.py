@@ -33,6 +33,16 @@ def latest_cells(puts: DataFrame, cells: list[str] | None = None) -> DataFrame:
     )
 
 
+def new_puts(rows: DataFrame, puts: DataFrame) -> DataFrame:
+    """``rows`` (``row_key`` and text cells) as puts that a read prefers to all of ``puts``. Cells that ``rows`` lacks stay as they are."""
+    last = puts.agg(F.max("put_seq").alias("put_seq"), F.max("version").alias("version")).first()
+    return rows.select(
+        (F.monotonically_increasing_id() + F.lit((last.put_seq or 0) + 1)).alias("put_seq"), "row_key",
+        F.greatest(F.unix_millis(F.current_timestamp()), F.lit(last.version or 0)).alias("version"),
+        *[(F.encode(F.col(c).cast("string"), "UTF-8") if c in rows.columns else F.lit(None).cast("binary")).alias(c) for c in STORE_CELLS],
+    )
+
+
 def compact_snapshot(puts: DataFrame) -> DataFrame:
     """One row per row_key with each cell's latest raw bytes, the last version and the put count."""
     return latest_cells(puts).select("row_key", *STORE_CELLS, "last_version", "puts")

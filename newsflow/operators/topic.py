@@ -72,11 +72,11 @@ def topic_inspect(topic: DataFrame) -> DataFrame:
 
 
 def latest_store_rows(topic: DataFrame) -> DataFrame:
-    """One row per id from its greatest (partition, offset) record; missing fields as ''."""
+    """One row per id from its greatest (partition, offset) record, with that ``offset``; missing fields as ''."""
     ev = valid_events(topic)
-    payload = F.struct(*[F.col(f) for f in STORE_FIELDS[1:]])
+    payload = F.struct(*[F.col(f) for f in STORE_FIELDS[1:]], "offset")
     last = ev.groupBy("id").agg(F.max_by(payload, topic_order()).alias("r"))
-    return last.select("id", *[F.coalesce(F.col("r")[f], F.lit("")).alias(f) for f in STORE_FIELDS[1:]])
+    return last.select("id", *[F.coalesce(F.col("r")[f], F.lit("")).alias(f) for f in STORE_FIELDS[1:]], "r.offset")
 
 
 def first_records(topic: DataFrame, fields: list[str]) -> DataFrame:

@@ -24,13 +24,22 @@ from newsflow.operators import store as st
 from newsflow.operators import topic as tp
 from newsflow.session import new_work_dir, prepare
 from newsflow.sources import tables
-from newsflow.sources.keyed_store import KeyedStore
+from newsflow.sources.keyed_store import ROW_COLUMNS, KeyedStore
+from newsflow.streaming import jobs
+from newsflow.streaming.sources import file_stream
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return ls.parse_pages(tables.listing_pages(prepare(spark), folder))
 
 
+def _pages_parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed pages as a written table, for jobs that read them more than once."""
+    path = new_work_dir(spark, "parsed-pages")
+    _pages(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _view(spark: SparkSession, folder: str, cells=None) -> DataFrame:
     return st.store_view(tables.store_puts(prepare(spark), folder), cells)
 
@@ -70,11 +79,15 @@ def flatten_listing_sightings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return ls.quarantined_pages(_pages(spark, folder))
+    """Unreadable pages with the reason; a side table keeps them with their raw bodies."""
+    pages = ls.parse_pages(tables.listing_pages(prepare(spark), folder), keep_bad_body=True)
+    side_table = new_work_dir(spark, "quarantined-pages")
+    ls.quarantined_pages_with_body(pages).write.parquet(side_table)
+    return spark.read.parquet(side_table).drop("body")
 
 
 def new_posts_per_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    return ls.new_posts_per_fetch(_pages(spark, folder))
+    return ls.new_posts_per_fetch(_pages_parsed_once(spark, folder))
 
 
 def anti_join_seen_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +119,9 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_feed_dwell(spark: SparkSession, folder: str, feed: str = "/hot.json") -> DataFrame:
-    return ls.feed_dwell(_pages(spark, folder), feed)
+    # Other feeds' bodies are never parsed.
+    raw = tables.listing_pages(prepare(spark), folder).filter(F.col("feed_url").contains(feed))
+    return ls.feed_dwell(ls.parse_pages(raw), feed)
 
 
 def listing_field_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +137,7 @@ def score_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_posts_per_feed_day(spark: SparkSession, folder: str) -> DataFrame:
-    return ls.approx_distinct_posts_per_feed_day(_pages(spark, folder))
+    return ls.approx_distinct_posts_per_feed_day(_pages_parsed_once(spark, folder))
 
 
 def end_to_end_headline_summary(spark: SparkSession, folder: str, model=None) -> DataFrame:
@@ -217,15 +232,7 @@ def classified_topic_rows(spark: SparkSession, topic: DataFrame, model=None) ->
 def classify_topic_to_store(spark: SparkSession, folder: str, model=None) -> DataFrame:
     """Classify the whole topic and upsert it into a new keyed store; returns the store's rows."""
     prepare(spark)
-    topic = tables.news_topic(spark, folder)
-    ev_ = tp.valid_events(topic)
-    payload = F.struct(*[F.col(f) for f in tp.STORE_FIELDS[1:]], "offset")
-    last = ev_.groupBy("id").agg(F.max_by(payload, tp.topic_order()).alias("r"))
-    rows = last.select(
-        "id", *[F.coalesce(F.col("r")[f], F.lit("")).alias(f) for f in tp.STORE_FIELDS[1:]],
-        F.col("r.offset").alias("offset"),
-    )
-    scored = cl.classify(rows, "title", model or cl.HashModel())
+    scored = classified_topic_rows(spark, tables.news_topic(spark, folder), model)
     store = KeyedStore(spark, new_work_dir(spark, "store"))
     store.upsert(scored, run=0, batch_id=0)
     return store.read_latest()
@@ -234,69 +241,64 @@ def classify_topic_to_store(spark: SparkSession, folder: str, model=None) -> Dat
 def replay_topic_into_store(spark: SparkSession, folder: str, model=None) -> DataFrame:
     """Replay the whole topic with another model into a store holding the put log's view.
 
-    The existing view is loaded as run 0; the replay writes as run 1, so its
+    The existing view is loaded as run 0. The replay streams the topic from its
+    start with a checkpoint of its own and writes as run 1, so its
     rows win per id and ids it does not produce keep their stored cells.
     """
     prepare(spark)
     cells = st.decoded_view(st.latest_cells(tables.store_puts(spark, folder)))
     existing = cells.select(
         *[tx.number_or_zero(c).alias(c) if c == "prediction_confidence" else F.col(c)
-          for c in ls_store_columns()],
+          for c in ROW_COLUMNS],
         F.lit(0).cast("long").alias("offset"),
     )
     store = KeyedStore(spark, new_work_dir(spark, "replay-store"))
     store.upsert(existing, run=0, batch_id=0)
-    topic = tables.news_topic(spark, folder)
-    ev_ = tp.valid_events(topic)
-    payload = F.struct(*[F.col(f) for f in tp.STORE_FIELDS[1:]], "offset")
-    last = ev_.groupBy("id").agg(F.max_by(payload, tp.topic_order()).alias("r"))
-    rows = last.select(
-        "id", *[F.coalesce(F.col("r")[f], F.lit("")).alias(f) for f in tp.STORE_FIELDS[1:]],
-        F.col("r.offset").alias("offset"),
-    )
-    store.upsert(cl.classify(rows, "title", model or cl.HashModel()), run=1, batch_id=0)
+    # A table in a single file can only be streamed by a pattern that matches it.
+    topic = file_stream(spark, os.path.join(folder, "news_topic.parque[t]"), "news_topic")
+    jobs.classify_topic_stream(
+        topic, store.path, new_work_dir(spark, "replay-checkpoint"), model or cl.HashModel(), run=1).awaitTermination()
     return store.read_latest()
 
 
-def ls_store_columns() -> list[str]:
-    from newsflow.sources.keyed_store import ROW_COLUMNS
+def upsert_puts(spark: SparkSession, puts: DataFrame, rows: DataFrame, into: str) -> DataFrame:
+    """Append ``rows`` to the put log in folder ``into`` and read back what the store now holds for their keys."""
+    st.new_puts(rows, puts).write.mode("append").parquet(into)
+    last = puts.agg(F.max("put_seq")).first()[0] or 0
+    added = spark.read.schema(tables.STORE_PUTS).parquet(into).filter(F.col("put_seq") > last)
+    keys = added.select("row_key").distinct()
+    return st.decoded_view(st.latest_cells(puts.unionByName(added).join(keys, "row_key", "left_semi")))
 
-    return ROW_COLUMNS
 
+def backfill_missing_ids(spark: SparkSession, folder: str, model=None, into: str | None = None) -> DataFrame:
+    """Classify topic posts the store never received and put them into it.
 
-def backfill_missing_ids(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    """Classify topic posts the store never received and upsert them as a new write."""
+    The puts are appended to the put log in folder ``into``. Name the store's own
+    ``store_puts.parquet`` folder there and every later read sees them; by default
+    they get a folder of their own, to be added to the store after a look at them.
+    """
     prepare(spark)
-    topic = tables.news_topic(spark, folder)
-    stored = tables.store_puts(spark, folder).select(
-        F.col("row_key").cast("string").alias("id")
-    ).distinct()
-    rows = tp.latest_store_rows(topic).join(stored, "id", "left_anti")
-    scored = cl.classify(rows, "title", model or cl.HashModel())
-    store = KeyedStore(spark, new_work_dir(spark, "backfill"))
-    store.upsert(scored.withColumn("offset", F.lit(0).cast("long")), run=0, batch_id=0)
-    return store.read_latest()
+    puts = tables.store_puts(spark, folder)
+    stored = puts.select(F.col("row_key").cast("string").alias("id")).distinct()
+    rows = tp.latest_store_rows(tables.news_topic(spark, folder)).join(stored, "id", "left_anti")
+    scored = cl.classify(rows, "title", model or cl.HashModel()).withColumn("row_key", F.encode("id", "UTF-8"))
+    return upsert_puts(spark, puts, scored, into or new_work_dir(spark, "backfill-puts")).select(
+        *[tx.number_or_zero(c).alias(c) if c == "prediction_confidence" else c for c in ROW_COLUMNS])
+
 
+def rescore_error_rows(spark: SparkSession, folder: str, model=None, into: str | None = None) -> DataFrame:
+    """Classify stored posts again whose prediction is ERROR, and put the results into the store.
 
-def rescore_error_rows(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    """Re-classify stored posts whose prediction is ERROR and append the results as new puts."""
+    ``into`` is the put log they are appended to, as in :func:`backfill_missing_ids`.
+    """
     prepare(spark)
     puts = tables.store_puts(spark, folder)
     cells = ["title", "prediction_label"]
     v = st.decoded_view(st.latest_cells(puts, cells), cells)
-    err = v.filter(tx.to_upper(tx.strip_ws("prediction_label")) == "ERROR").select("row_key", "id", "title")
-    scored = cl.classify(err, "title", model or cl.HashModel())
-    out = new_work_dir(spark, "rescore-puts")
-    scored.select(
-        "row_key", "id", "title",
-        (F.unix_millis(F.current_timestamp())).alias("version"),
-        F.encode("prediction_label", "UTF-8").alias("prediction_label"),
-        F.encode(F.col("prediction_confidence").cast("string"), "UTF-8").alias("prediction_confidence"),
-    ).write.parquet(out)
-    return spark.read.parquet(out).select(
-        "id", "title", F.col("prediction_label").cast("string").alias("prediction_label"),
-        F.col("prediction_confidence").cast("string").cast("double").alias("prediction_confidence"),
-    )
+    err = v.filter(tx.to_upper(tx.strip_ws("prediction_label")) == "ERROR").select("row_key", "title")
+    scored = cl.classify(err, "title", model or cl.HashModel()).drop("title")
+    return upsert_puts(spark, puts, scored, into or new_work_dir(spark, "rescored-puts")).select(
+        "id", "title", "prediction_label", tx.number_or_zero("prediction_confidence").alias("prediction_confidence"))
 
 
 def classify_labelled_titles(spark: SparkSession, folder: str, model=None) -> DataFrame:

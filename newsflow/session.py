@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
 import uuid
 
@@ -85,11 +86,14 @@ def ship_package(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise makes a
-    private folder once and records it on the session.
+    This is ``spark.checkpoint.dir``. Where it is unset, a local session gets a
+    private folder, recorded on the session. On a cluster that is an error, as
+    each machine would write to its own disk.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"{CHECKPOINT_CONF} is unset; on a cluster it has to name a folder that all machines share")
         root = tempfile.mkdtemp(prefix="newsflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
