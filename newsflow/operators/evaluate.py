@@ -24,6 +24,28 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
     )
 
 
+def known_verdicts(view: DataFrame, labels: DataFrame) -> DataFrame:
+    """Stored posts whose headline was judged on another post or elsewhere, with the votes and the verdict they give.
+
+    Headlines match without regard to case and white space. Votes are summed by
+    headline, and those on the post itself are taken off again, so posts and
+    verdicts that share a common headline are never paired one by one.
+    """
+    votes = [F.count_if(F.col("verdict_norm") == v).alias(f"{v}_votes") for v in VERDICTS]
+    judged = usable_verdicts(labels).withColumn("headline", tx.to_lower(tx.strip_ws(tx.collapse_ws("title")))) \
+        .filter(F.length("headline") > 0)
+    everywhere = judged.groupBy("headline").agg(*votes)
+    own = judged.groupBy("headline", F.col("post_id").alias("id")).agg(*votes) \
+        .select("headline", "id", *[F.col(f"{v}_votes").alias(f"own_{v}") for v in VERDICTS])
+    fake, real = (F.col(f"{v}_votes") for v in VERDICTS)
+    return view.withColumn("headline", tx.to_lower(tx.strip_ws(tx.collapse_ws("title")))) \
+        .join(everywhere, "headline").join(own, ["headline", "id"], "left") \
+        .withColumns({f"{v}_votes": F.col(f"{v}_votes") - F.coalesce(f"own_{v}", F.lit(0)) for v in VERDICTS}) \
+        .filter(fake + real > 0).select(
+            "id", "title", "prediction_label", "fake_votes", "real_votes",
+            F.when(fake > real, "FAKE").when(real > fake, "REAL").alias("known_verdict"))
+
+
 def prediction_pairs(view: DataFrame, labels: DataFrame) -> DataFrame:
     """Store predictions joined to the latest verdict of the same post id."""
     v = latest_verdicts(labels)

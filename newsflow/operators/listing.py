@@ -373,6 +373,22 @@ def feed_dwell(pages: DataFrame, feed: str = "/hot.json") -> DataFrame:
     )
 
 
+def feed_exposure(pages: DataFrame, view: DataFrame) -> DataFrame:
+    """Per feed and UTC day, how many listing places posts of each predicted label hold, and their share of all places.
+
+    The label is '' for posts that the store ``view`` lacks. Places are summed by
+    post first, so a pinned post meets its label once a feed and day.
+    """
+    from pyspark.sql.window import Window
+
+    posts = sightings(pages).filter(valid_id()).groupBy("feed_url", tx.utc_day("fetched_at").alias("day"), "id") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    held = posts.join(view.select("id", "prediction_label"), "id", "left") \
+        .groupBy("feed_url", "day", F.coalesce("prediction_label", F.lit("")).alias("label")) \
+        .agg(F.sum("n").alias("places"), F.count(F.lit(1)).alias("posts"))
+    return held.withColumn("share", F.col("places") / F.sum("places").over(Window.partitionBy("feed_url", "day")))
+
+
 def listing_field_quality(pages: DataFrame) -> DataFrame:
     """Per feed: good pages, children, and children with fields that would be dropped or defaulted.
 

@@ -114,6 +114,11 @@ def post_sighting_history(spark: SparkSession, folder: str) -> DataFrame:
     return ls.post_sighting_history(_pages(spark, folder))
 
 
+def feed_exposure_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each feed's listing places is held by posts called fake or real, day by day."""
+    return ls.feed_exposure(_pages(spark, folder), _view(spark, folder, ["prediction_label"]))
+
+
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return ls.feed_freshness(_pages(spark, folder))
 
@@ -435,6 +440,11 @@ def evaluate_predictions_against_verdicts(spark: SparkSession, folder: str) -> D
     return ev.evaluate_predictions(v, tables.headline_labels(spark, folder))
 
 
+def match_headlines_to_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts that stored posts inherit from equal headlines judged before."""
+    return ev.known_verdicts(_view(spark, folder, ["title", "prediction_label"]), tables.headline_labels(spark, folder))
+
+
 def calibration_by_confidence_bin(spark: SparkSession, folder: str) -> DataFrame:
     v = _view(spark, folder, ["prediction_label", "prediction_confidence"])
     return ev.calibration(v, tables.headline_labels(spark, folder))
