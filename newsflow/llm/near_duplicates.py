@@ -176,7 +176,10 @@ def text_key():
 
 
 def groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(rows, classes)``: ``doc_id, key`` of every row, and for every ``key`` its least ``doc_id`` and ``group_id``."""
+    """``(rows, classes)``: ``doc_id, key`` of every row, and for every ``key`` its least ``doc_id``, ``component`` and ``group_id``.
+
+    Only ``component`` tells groups apart: rows without an id, or with a repeated one, can give two groups the same ``group_id``.
+    """
     rows = written(docs.select("doc_id", text_key().alias("key"), signed("text").alias("signed")), "signatures")
     classes = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min(F.struct("signed.sketch", "signed.bands")).alias("signed"))
     classes = written(classes, "text-classes")
@@ -194,25 +197,28 @@ def groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("component", F.coalesce("component", "key"))
     joined = written(joined.select("key", "first_id", "component"), "components")
     least = joined.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    return rows.select("doc_id", "key"), joined.join(least, "component").select("key", "first_id", "group_id")
+    return rows.select("doc_id", "key"), joined.join(least, "component").select("key", "first_id", "component", "group_id")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, group_id`` for every row: the least ``doc_id`` among all documents that chains of near copies connect.
+    """``doc_id, group_id, component`` for every row: the least ``doc_id`` among all documents that chains of near copies connect.
 
     Equal texts always share a group, and texts link from a similarity of about
     :data:`SIMILARITY` on. Rows with a null text are groups of their own; texts
-    without words only match equal ones. An empty table gives an empty table.
+    without words only match equal ones. ``component`` is a number that only
+    the rows of one group share, also where ids are missing or repeated. An
+    empty table gives an empty table.
     """
     rows, classes = groups(docs)
-    return rows.join(classes, "key").select("doc_id", "group_id")
+    return rows.join(classes, "key").select("doc_id", "group_id", "component")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near copies, the one with the least ``doc_id``, with all its columns."""
     _, classes = groups(docs)
-    kept = classes.filter(F.col("first_id").eqNullSafe(F.col("group_id"))) \
-        .groupBy("group_id").agg(F.min("key").alias("_key")).withColumnRenamed("group_id", "_first")
+    order = F.struct(F.col("first_id").isNull(), "first_id", "key")
+    kept = classes.groupBy("component").agg(F.min_by(F.struct("key", "first_id"), order).alias("kept")) \
+        .select(F.col("kept.key").alias("_key"), F.col("kept.first_id").alias("_first"))
     keyed = docs.withColumn("_key", text_key()).alias("d")
     found = keyed.join(kept.alias("k"), (F.col("d._key") == F.col("k._key")) & F.col("d.doc_id").eqNullSafe(F.col("k._first")))
     # Only rows that repeat both id and text are left to choose from.

@@ -92,6 +92,16 @@ def test_near_copies_share_a_group_and_others_do_not(spark):
     assert sorted(kept) == [*range(60), 201, 202, 203]
 
 
+def test_different_texts_stay_apart_under_missing_and_repeated_ids(spark):
+    texts = made_up_texts(9, 5)
+    ids = [None, None, None, 7, 7, 7, 1, 2, 3]
+    table = spark.createDataFrame([*zip(ids, texts), (None, texts[0]), (8, texts[3] + " more")], DOCS)
+    kept = near_duplicates.without_near_duplicates(table).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    found = near_duplicates.near_duplicate_groups(table).collect()
+    assert len(found) == 11 and len({r.component for r in found}) == 9
+
+
 def test_neighbours_are_mostly_those_of_a_full_search(spark):
     r = np.random.default_rng(0)
     centres = r.normal(size=(30, 16))
