@@ -6,7 +6,8 @@ same in every document. Each dart has a time and one of the signature's
 coordinates, and a coordinate keeps its earliest dart. Only the darts before a
 time that fits the document's total weight are thrown, so long documents cost
 little more than reading them. Two documents agree in a coordinate with a
-probability equal to their similarity.
+probability equal to their similarity. Signatures only bring documents together
+that may be near copies; the passages themselves decide.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ SIMILARITY = 0.8
 #: Coordinates of a signature, and how many of them make a band. Texts of similarity 0.8 share a band in 997 of 1000 cases.
 COORDINATES, BAND = 256, 8
 
-#: Coordinates that must agree: one standard error below the similarity asked for, plus chance agreements of one byte.
-AGREEING = round(COORDINATES * (SIMILARITY - (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5))
+#: Coordinates that must agree before passages are compared: three standard errors below the similarity asked for.
+AGREEING = round(COORDINATES * (SIMILARITY - 3 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5))
 
-#: Members of a band's group that are compared in one task at once.
-BLOCK_ROWS = 4096
+#: Members of a group, and bytes of their passages, that are compared in one task at once.
+BLOCK_ROWS, BLOCK_BYTES = 4096, 32 << 20
 
 NOT_WORD = re.compile(r"[\W_]+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -122,7 +123,33 @@ def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, kind)
 
 
-def spanning_links(sketches: np.ndarray) -> list[tuple[int, int]]:
+@F.arrow_udf(T.BinaryType())
+def passage_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The sorted hashes of each text's passages, eight bytes each."""
+    for texts in batches:
+        rows = []
+        for part in text_slices(texts, 4 << 20):
+            owner, found = passages(part)
+            found = found[np.lexsort((found, owner))]
+            ends = np.cumsum(np.bincount(owner, minlength=len(part)))
+            rows += [own.tobytes() for own in np.split(found, ends[:-1])]
+        yield pa.array(rows, pa.binary())
+
+
+def similar(row: int, others: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray] | None) -> np.ndarray:
+    """Which of the ``others`` have a signature near that of ``row`` and, where ``sets`` of passages are given, are near copies of it."""
+    near = np.count_nonzero(sketches[others] == sketches[row], axis=1) >= AGREEING
+    if sets is not None and near.any():
+        own, theirs = sets[row], [sets[x] for x in others[near]]
+        sizes = np.array([len(x) for x in theirs])
+        every = np.concatenate(theirs)
+        hits = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+        common = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+        near[near] = common / (len(own) + sizes - common) >= SIMILARITY
+    return near
+
+
+def spanning_links(sketches: np.ndarray, sets: list[np.ndarray] | None) -> list[tuple[int, int]]:
     """Links that connect all rows which chains of similar rows connect, one fewer than each chain has rows.
 
     Each row found is compared with the rows not yet found, so a group of
@@ -133,7 +160,7 @@ def spanning_links(sketches: np.ndarray) -> list[tuple[int, int]]:
         reached, left = [int(left[0])], left[1:]
         while reached and len(left):
             row = reached.pop()
-            near = np.count_nonzero(sketches[left] == sketches[row], axis=1) >= AGREEING
+            near = similar(row, left, sketches, sets)
             links += [(row, int(x)) for x in left[near]]
             reached += left[near].tolist()
             left = left[~near]
@@ -141,33 +168,53 @@ def spanning_links(sketches: np.ndarray) -> list[tuple[int, int]]:
 
 
 def links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each run of equal ``group`` values; a run may go on in the next batch."""
-    def links(group: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+    """Links within each run of equal ``group`` values; a run may go on in the next batch.
+
+    Rows hold ``group, id, sketch`` and, where near copies are to be told from
+    texts with near signatures, ``passages``.
+    """
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        group, ids = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        sketches = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column(3).to_pylist()] if rows.num_columns > 3 else None
         cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(group)]
-        sizes, found = np.diff(cuts), []
-        pairs = cuts[:-1][sizes == 2]
-        near = np.count_nonzero(sketches[pairs] == sketches[pairs + 1], axis=1) >= AGREEING
-        found.append(np.stack([pairs[near], pairs[near] + 1], 1))
-        for start, size in zip(cuts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            own = spanning_links(sketches[start:start + size])
+        sizes, found = np.diff(cuts), [np.empty((0, 2), np.int64)]
+        if sets is None:
+            pairs = cuts[:-1][sizes == 2]
+            near = np.count_nonzero(sketches[pairs] == sketches[pairs + 1], axis=1) >= AGREEING
+            found.append(np.stack([pairs[near], pairs[near] + 1], 1))
+        least = 1 if sets is not None else 2
+        for start, size in zip(cuts[:-1][sizes > least].tolist(), sizes[sizes > least].tolist()):
+            own = spanning_links(sketches[start:start + size], sets and sets[start:start + size])
             found.append(np.array(own, np.int64).reshape(-1, 2) + start)
-        at = np.concatenate(found)
-        ends = np.unique(np.sort(ids[at], axis=1), axis=0) if len(at) else at
+        ends = np.unique(np.sort(ids[np.concatenate(found)], axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["src", "dst"])
 
-    held = None
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):
             continue
-        new = (batch.column(0).to_numpy(), batch.column(1).to_numpy(),
-               np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, COORDINATES))
-        held = tuple(np.concatenate(x) for x in zip(held, new)) if held else new
-        last = int(np.searchsorted(held[0], held[0][-1]))  # rows come sorted by group
-        if last:
-            yield links(*(x[:last] for x in held))
-            held = tuple(x[last:] for x in held)
+        group = batch.column(0).to_numpy()
+        last = int(np.searchsorted(group, group[-1]))  # rows come sorted by group
+        if last or held and held[-1].column(0)[-1].as_py() != group[0]:
+            yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
     if held:
-        yield links(*held)
+        yield links(pa.Table.from_batches(held))
+
+
+def links_between(members: DataFrame, blocks: DataFrame, carried: DataFrame) -> DataFrame:
+    """``src, dst``: links between the ``members`` (``id, part``) of each part, by what ``carried`` holds for every id.
+
+    A large part is dealt into as many blocks as ``blocks`` (``part, blocks``)
+    says, and every two blocks meet in a task of their own.
+    """
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = members.join(blocks, "part").select("id", "part", own.alias("own"), other.alias("other")) \
+        .select("id", F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+    rows = dealt.join(carried, "id").select("group", "id", *[c for c in carried.columns if c != "id"])
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(links_in_groups, "src long, dst long").distinct()
 
 
 def text_key():
@@ -175,6 +222,14 @@ def text_key():
     return F.coalesce(F.when(F.col("text").isNotNull(), F.xxhash64("text", F.length("text"))), F.xxhash64("doc_id", F.lit("no text")))
 
 
+def first_rows(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The row of ``docs`` with the text and ``first_id`` of each of ``classes``, with all its columns and its ``_key``."""
+    keyed = docs.withColumn("_key", text_key()).alias("d")
+    found = keyed.join(classes.alias("k"), (F.col("d._key") == F.col("k.key")) & F.col("d.doc_id").eqNullSafe(F.col("k.first_id")))
+    # Only rows that repeat both id and text are left to choose from.
+    return found.select("d.*").dropDuplicates(["doc_id", "_key"])
+
+
 def groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, classes)``: ``doc_id, key`` of every row, and for every ``key`` its least ``doc_id``, ``component`` and ``group_id``.
 
@@ -183,16 +238,19 @@ def groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = written(docs.select("doc_id", text_key().alias("key"), signed("text").alias("signed")), "signatures")
     classes = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min(F.struct("signed.sketch", "signed.bands")).alias("signed"))
     classes = written(classes, "text-classes")
-    bands = classes.select(F.col("key").alias("id"), F.explode("signed.bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1") \
-        .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
-    # A large group is dealt into blocks, and every two blocks meet in a task of their own.
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = bands.join(shared, "band").select("id", "band", own.alias("own"), other.alias("other")) \
-        .select("id", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
-    sketched = members.join(classes.select(F.col("key").alias("id"), "signed.sketch"), "id").select("group", "id", "sketch")
-    links = sketched.repartition("group").sortWithinPartitions("group").mapInArrow(links_in_groups, "src long, dst long")
-    found = connected_components(written(links.distinct(), "links"))
+    sketches = classes.select(F.col("key").alias("id"), "signed.sketch")
+    bands = classes.select(F.col("key").alias("id"), F.explode("signed.bands").alias("part"))
+    shared = bands.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1") \
+        .select("part", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    near = connected_components(written(links_between(bands, shared, sketches), "near-signatures"))
+    # All near copies of a text are among those that chains of near signatures connect with it, so each text's passages travel once.
+    members = written(near.select(F.col("node").alias("id"), F.col("component").alias("part")), "candidates")
+    wanted = classes.select("key", "first_id").join(members, F.col("key") == F.col("id"), "left_semi")
+    sets = first_rows(docs.select("doc_id", "text"), wanted).select(F.col("_key").alias("id"), passage_set("text").alias("passages"))
+    sets = written(sets, "passages")
+    sizes = members.join(sets.select("id", F.length("passages").alias("size")), "id").groupBy("part").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    found = connected_components(written(links_between(members, sizes, sketches.join(sets, "id")), "links"))
     joined = classes.select("key", "first_id").join(found, F.col("key") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "key"))
     joined = written(joined.select("key", "first_id", "component"), "components")
@@ -203,7 +261,7 @@ def groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, group_id, component`` for every row: the least ``doc_id`` among all documents that chains of near copies connect.
 
-    Equal texts always share a group, and texts link from a similarity of about
+    Equal texts always share a group, and texts link from a similarity of
     :data:`SIMILARITY` on. Rows with a null text are groups of their own; texts
     without words only match equal ones. ``component`` is a number that only
     the rows of one group share, also where ids are missing or repeated. An
@@ -217,9 +275,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near copies, the one with the least ``doc_id``, with all its columns."""
     _, classes = groups(docs)
     order = F.struct(F.col("first_id").isNull(), "first_id", "key")
-    kept = classes.groupBy("component").agg(F.min_by(F.struct("key", "first_id"), order).alias("kept")) \
-        .select(F.col("kept.key").alias("_key"), F.col("kept.first_id").alias("_first"))
-    keyed = docs.withColumn("_key", text_key()).alias("d")
-    found = keyed.join(kept.alias("k"), (F.col("d._key") == F.col("k._key")) & F.col("d.doc_id").eqNullSafe(F.col("k._first")))
-    # Only rows that repeat both id and text are left to choose from.
-    return found.select("d.*").dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+    kept = classes.groupBy("component").agg(F.min_by(F.struct("key", "first_id"), order).alias("kept"))
+    return first_rows(docs, kept.select("kept.*")).select(*docs.columns)

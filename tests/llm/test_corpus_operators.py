@@ -102,6 +102,18 @@ def test_different_texts_stay_apart_under_missing_and_repeated_ids(spark):
     assert len(found) == 11 and len({r.component for r in found}) == 9
 
 
+def test_copies_link_by_their_exact_similarity(spark):
+    r, docs = random.Random(6), []
+    for pair in range(200):
+        words = ["".join(r.choices("abcdefghijklmnop", k=9)) for _ in range(400)]
+        # Each changed word changes five of 396 passages: 8 leave a similarity of 0.817, 9 one of 0.796.
+        changed = [f"changed{i}" if i % 40 == 20 and i < 40 * (8 + pair % 2) else w for i, w in enumerate(words)]
+        docs += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    group = {x.doc_id: x.group_id for x in near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, DOCS)).collect()}
+    linked = [group[2 * pair] == group[2 * pair + 1] for pair in range(200)]
+    assert sum(linked[::2]) >= 99 and not any(linked[1::2])
+
+
 def test_neighbours_are_mostly_those_of_a_full_search(spark):
     r = np.random.default_rng(0)
     centres = r.normal(size=(30, 16))
