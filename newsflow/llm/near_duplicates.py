@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.llm.chunks import distinct_chunks
+from newsflow.llm.chunks import MARK, distinct_chunks
 from newsflow.llm.tables import text_slices, written
 from newsflow.operators.similarity import connected_components
 
@@ -56,7 +56,8 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Words are lower-cased and lose everything but letters and digits. A text of
     fewer than :data:`WORDS` words is one passage, one without words has none.
     """
-    chunks = distinct_chunks(pc.utf8_lower(texts), r"(\s+)", "")
+    # Texts with the mark would stay in one chunk; it is neither letter nor digit, so a space does as well.
+    chunks = distinct_chunks(pc.replace_substring(pc.utf8_lower(texts), MARK, " "), r"(\s+)", "")
     hashes = np.array([xxhash.xxh3_64_intdigest(w) if (w := NOT_WORD.sub("", t)) else 0 for t in chunks.distinct] or [0], np.uint64)
     words = hashes[chunks.codes]
     text = np.repeat(np.arange(len(texts)), np.diff(chunks.offsets))[words != 0]

@@ -114,6 +114,14 @@ def test_copies_link_by_their_exact_similarity(spark):
     assert sum(linked[::2]) >= 99 and not any(linked[1::2])
 
 
+def test_near_copies_with_nul_characters_link(spark):
+    # Made-up texts with NUL characters put in.
+    texts = made_up_texts(20, 7)
+    docs = [(2 * i + k, t) for i, text in enumerate(texts) for k, t in enumerate(["\x00" + text, text + "\x00 more"])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_neighbours_are_mostly_those_of_a_full_search(spark):
     r = np.random.default_rng(0)
     centres = r.normal(size=(30, 16))
