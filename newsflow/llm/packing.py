@@ -24,11 +24,11 @@ from pyspark.sql import types as T
 from newsflow.llm.chunks import distinct_chunks
 from newsflow.llm.tables import text_slices, written
 
-#: Tokens that one packing task places. At most its open sequences end up partly filled.
+#: Tokens that one packing task places.
 TASK_TOKENS = 64 << 20
 
-#: Sequences a packing task holds open.
-OPEN_SEQUENCES = 8192
+#: Sequences a packing task holds open. Sequences are half full on average at least, so a task of 2048 tokens a sequence never needs more.
+OPEN_SEQUENCES = 65_536
 
 #: Words whose tokens a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -180,8 +180,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, task_tokens: int = TASK_TOKENS
     kept, but columns named like the two new ones are replaced. Pieces are dealt
     at random to tasks of about ``task_tokens`` tokens, each of which packs its
     own from the longest down, so the number of tasks follows the input and no
-    task grows with it. An empty table gives an empty table.
+    task grows with it. Tasks are smaller where ``most_open`` asks for it: long
+    pieces come first, and what they leave free must stay open for the short
+    ones. An empty table gives an empty table.
     """
+    task_tokens = max(1, min(task_tokens, most_open * capacity // 2))
     pieces = pieces.drop("sequence_id", "offset")
     pieces = written(pieces, "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0

@@ -40,6 +40,14 @@ def test_packed_pieces_give_the_documents_back(spark):
         assert sum(n for _, n in own) <= 2048
 
 
+def test_short_pieces_fill_what_long_ones_leave_free(spark):
+    # 400 pairs of pieces fill a sequence each, but only 40 sequences may be open at once.
+    pieces = [(i, n) for i in range(400) for n in (60, 40)]
+    packed = packing.pack(spark.createDataFrame(pieces, "doc_id long, length long"), 100, most_open=40)
+    # Each of the 20 tasks gets its pieces at random, so a few sequences more than 400 are needed.
+    assert packed.select("sequence_id").distinct().count() <= 480
+
+
 def test_token_counts_equal_the_library(spark):
     import sentencepiece
 
