@@ -44,8 +44,13 @@ PLACE = {c: i + 1 for i, c in enumerate(LETTERS)}
 #: Costs, as negative log probabilities, of a symbol for a letter, of one that stands for nothing, and of a repeat that does.
 SYMBOL_COST, DROP_COST, REPEAT_COST = 1.0, 12.0, 0.5
 
-#: Four or more single letters with gaps between them.
-SPACED = re.compile(r"(?<!\S)(?:[^\W\d_][\s.\-_*]+){3,}[^\W\d_](?![^\W_])")
+#: Four or more single letters, or symbols for them, with gaps between them.
+GAP = r"[\s.\-_*]+"
+SPELLED = r"(?:[^\W\d_]|[%s])" % re.escape("".join(STANDS_FOR))
+SPACED = re.compile(rf"(?<!\S)(?:{SPELLED}{GAP}){{3,}}{SPELLED}(?![^\W_])")
+
+#: Least share of one-letter words among the words that begin with a letter, for it to count as a word beside a spaced one.
+ALONE = 0.03
 STRETCHED = re.compile(r"(.)\1\1")
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_].*[%s]|[%s].*[^\W\d_]" % ((re.escape("".join(STANDS_FOR)),) * 2), re.S)
@@ -82,8 +87,11 @@ class Restorer:
         back_off = pairs / pairs.sum(1, keepdims=True)
         self.cost = -np.log((triples + 5 * back_off) / (triples.sum(2, keepdims=True) + 5))
 
-    def decode(self, token: str) -> str:
-        """The likeliest letters behind a token: each character is a letter, a symbol for one, or nothing."""
+    def decode(self, token: str, breaks: bool = False) -> str:
+        """The likeliest letters behind a token: each character is a letter, a symbol for one, or nothing.
+
+        With ``breaks``, white space may also end a word.
+        """
         best = {(0, 0): (0.0, "")}
         before = ""
         for c in token:
@@ -96,6 +104,10 @@ class Restorer:
                 choices.append(("", REPEAT_COST))
             step: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, word) in best.items():
+                if breaks and b and c.isspace():
+                    new = (cost + self.cost[a, b, 0], word + " ")
+                    if (0, 0) not in step or new < step[0, 0]:
+                        step[0, 0] = new
                 for letter, extra in choices:
                     if letter:
                         x = PLACE.get(letter, 0)
@@ -107,6 +119,24 @@ class Restorer:
             best, before = step, c
         return min((cost + self.cost[a, b, 0], word) for (a, b), (cost, word) in best.items())[1]
 
+    def spaced_words(self, run: str) -> set[str]:
+        """The words that single characters with gaps between them may spell.
+
+        The gaps may lie within one word or also part several. One or two
+        words of a single letter may stand before the spaced word, and one after it.
+        """
+        characters = re.split(GAP, run)
+        if not any(map(str.isalpha, characters)):
+            return set()
+
+        def alone(c: str) -> bool:
+            return not c.isalpha() or math.exp(-self.cost[0, PLACE.get(c, 0), 0]) >= ALONE
+
+        starts = [0, *(n for n in (1, 2) if all(map(alone, characters[:n])))]
+        ends = [len(characters), *([len(characters) - 1] if alone(characters[-1]) else [])]
+        found = {self.decode(" ".join(characters[a:b])) for a in starts for b in ends}
+        return found.union(self.decode(" ".join(characters), True).split())
+
     def words(self, token: str) -> list[str]:
         """The words of a token without white space: as they stand, and restored if they look disguised."""
         plain = WORD.findall(token)
@@ -149,7 +179,7 @@ def found_signs(texts: pa.Array, restorer: Restorer, known: dict[str, tuple[str,
         rows[row].update(per_token[code])
     for row, text in zip(rows, texts.to_pylist()):
         for spaced in SPACED.findall(text):
-            row.update(of([restorer.decode(spaced)]))
+            row.update(of(sorted(restorer.spaced_words(spaced))))
     return rows
 
 

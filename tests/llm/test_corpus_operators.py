@@ -186,6 +186,17 @@ def test_disguised_insults_score_like_plain_ones(spark):
     assert [found[i] >= 0.5 for i in range(6)] == [False, True, True, True, False, False]
 
 
+def test_spaced_insults_are_found_behind_symbols_and_one_letter_words(spark):
+    # Made-up texts; every second one holds a mild insult.
+    texts = made_up_texts(400, 4)
+    table = spark.createDataFrame([(i, t + (" such a stupid man" if i % 2 else " such a man")) for i, t in enumerate(texts)], DOCS)
+    model = toxicity.fit(table, spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"))
+    ends = ["s t u p 1 d", "5 t u p 1 d", "such a s t u p i d man", "such a man", "1 2 3 4 5 6", "a b c d e"]
+    new = spark.createDataFrame([(i, f"{texts[0]} {end}") for i, end in enumerate(ends)], DOCS)
+    found = {r.doc_id: r.s for r in new.select("doc_id", toxicity.score("text", model, new).alias("s")).collect()}
+    assert [found[i] >= 0.5 for i in range(6)] == [True, True, True, False, False, False]
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_operators_take_tables_without_texts(spark, rows):
     docs = spark.createDataFrame([(None, None)] * rows, DOCS)
