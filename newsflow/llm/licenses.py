@@ -1,7 +1,8 @@
 """Find the licence of every file of a source tree.
 
 Licence notices in headers and licence files are compared with templates by the
-cosine of their sparse TF-IDF vectors. A file without a notice of its own takes
+cosine of their sparse TF-IDF vectors: whole lines, paragraphs, and every run of
+words as long as the template, since notices stand among other words. A file without a notice of its own takes
 the licence of the nearest directory above it that has a licence file.
 """
 
@@ -12,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,19 @@ from newsflow.llm.tables import text_slices, written
 #: Least cosine at which a passage counts as a template's notice.
 SIMILARITY = 0.7
 
+#: Words of a text that are compared at once.
+BLOCK_WORDS = 8192
+
 #: Names of licence files.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 
+
+def gnu_header(kind: str, version: str) -> str:
+    """The notice that the licences of the GNU family ask to put at the start of each source file."""
+    return (f"is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
 #: Common notices and the opening words of licence texts.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
@@ -32,11 +44,14 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU General Public License Version 3, 29 June 2007"],
+                "GNU General Public License Version 3, 29 June 2007", gnu_header("General", "3")],
     "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2",
-                "GNU General Public License Version 2, June 1991"],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["This program is licensed under the GNU Affero General Public License, version 3"],
+                "GNU General Public License Version 2, June 1991", gnu_header("General", "2")],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999", gnu_header("Lesser General", "2.1")],
+    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3",
+                 "GNU Lesser General Public License Version 3, 29 June 2007", gnu_header("Lesser General", "3")],
+    "AGPL-3.0": ["This program is licensed under the GNU Affero General Public License, version 3",
+                 "GNU Affero General Public License Version 3, 19 November 2007", gnu_header("Affero General", "3")],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"],
@@ -100,6 +115,16 @@ class Matcher:
                     telling.add(word)
                 left -= x * x
         self.telling = re.compile("|".join(map(re.escape, sorted(telling))))
+        self.lengths = [len(words_of(n)) for notices in TEMPLATES.values() for n in notices]
+        # What each word adds to a run's product with each template, and to the square of the run's length; the last row is for other words.
+        self.place = {w: i for i, w in enumerate(weights)}
+        self.adds = np.zeros((len(weights) + 1, len(self.templates)))
+        self.shares = np.zeros((len(weights), len(self.templates)))
+        self.squares = np.array([*weights.values(), rare]) ** 2
+        for i, (_, vector) in enumerate(self.templates):
+            for word, x in vector.items():
+                self.adds[self.place[word], i] = weights[word] * x
+                self.shares[self.place[word], i] = x * x
 
     def vector(self, words: list[str]) -> dict[str, float]:
         raw = {w: n * self.weights.get(w, self.rare) for w, n in Counter(words).items()}
@@ -114,14 +139,53 @@ class Matcher:
                 sums[i] += x * y
         return max(((round(s, 12), self.templates[i][0]) for i, s in sums.items()), default=(0.0, ""))
 
+    def best_run(self, text: str) -> tuple[float, str]:
+        """The largest cosine of a template with as many words in a row, if it reaches :data:`SIMILARITY`."""
+        words, best = words_of(text), (0.0, "")
+        # A run's cosine is at most the length of the part of the template that the whole text has words of.
+        present = [self.place[w] for w in self.place.keys() & set(words)]
+        likely = np.flatnonzero(self.shares[present].sum(0) >= SIMILARITY**2 - 1e-9)
+        if not len(likely):
+            return best
+        adds, longest = self.adds[:, likely], max(self.lengths[i] for i in likely)
+        for start in range(0, len(words), BLOCK_WORDS):
+            block = words[start:start + BLOCK_WORDS + longest - 1]
+            at = np.array([self.place.get(w, -1) for w in block])
+            products = np.vstack([np.zeros(len(likely)), np.cumsum(adds[at], axis=0)])
+            squares = np.r_[0, np.cumsum(self.squares[at])]
+            codes, norms = None, {}
+            for column, i in enumerate(likely):
+                length = self.lengths[i]
+                if length > len(block):
+                    continue
+                product = products[length:, column] - products[:-length, column]
+                square = squares[length:] - squares[:-length]
+                # Words that repeat within a run only make it longer, so this is the most that its cosine can be.
+                if (product < SIMILARITY * np.sqrt(square) - 1e-9).all():
+                    continue
+                if length not in norms:
+                    if codes is None:
+                        known: dict[str, int] = {}
+                        codes = np.array([known.setdefault(w, len(known)) for w in block])
+                    for lag in range(1, length):
+                        twice = np.r_[0, np.cumsum(np.where(codes[lag:] == codes[:-lag], 2 * self.squares[at[lag:]], 0.0))]
+                        square = square + twice[length - lag:] - twice[:lag - length]
+                    norms[length] = np.sqrt(square)
+                cosine = round(float((product / norms[length]).max()), 9)
+                if cosine >= SIMILARITY:
+                    best = max(best, (cosine, self.templates[i][0]))
+        return best
+
     def find(self, text: str) -> dict | None:
-        """The best match of any line, or of any paragraph for notices that run over several lines."""
+        """The best match of any line or run of words, or of any paragraph for notices that run over several lines."""
         low, best, at = text.lower(), (0.0, ""), 0
         while hit := self.telling.search(low, at):
             start = low.rfind("\n", 0, hit.start()) + 1
             end = low.find("\n", hit.end())
             at = len(low) if end < 0 else end
             best = max(best, self.best(low[start:at]))
+        if at and best[0] < 1:
+            best = max(best, self.best_run(low))
         if at and best[0] < SIMILARITY:
             paragraphs = (p for p in re.split(r"\n\s*\n", low) if "\n" in p and self.telling.search(p))
             best = max([best, *map(self.best, paragraphs)])

@@ -173,6 +173,22 @@ def test_files_take_the_licence_of_the_nearest_directory(spark):
     assert found["a/b/z.py"] == ("MIT", None) and found[None] == (None, None)
 
 
+def test_notices_are_found_among_other_words():
+    words = licenses.vocabulary()
+    matcher = licenses.Matcher({w: 3.0 for w in sorted(words)}, 8.0)
+    gpl = ("# widget, a made-up program\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the "
+           "GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+           "# (at your option) any later version.\nimport os\n")
+    texts = {
+        gpl.format(3): "GPL-3.0", gpl.format(2): "GPL-2.0", gpl.replace("GNU", "GNU Lesser").format("2.1"): "LGPL-2.1",
+        "Copyright (c) 2020 Example Corporation. Licensed under the MIT license.": "MIT",
+        "/*! widget v3.1 | (c) Example Corporation | example.org/license | Released under the MIT License */ var a=1": "MIT",
+        "word " * 9000 + "Licensed under the Apache License, Version 2.0 " + "word " * 9000: "Apache-2.0",
+    }
+    assert [(matcher.find(t) or {}).get("license") for t in texts] == [*texts.values()]
+    assert matcher.find("The driving license of the program's author is under review by the public office.") is None
+
+
 def test_disguised_insults_score_like_plain_ones(spark):
     # Made-up texts; every second one holds a mild insult.
     texts = made_up_texts(400, 4)
