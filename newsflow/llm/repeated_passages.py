@@ -1,14 +1,14 @@
 """Remove byte passages that also stand earlier in a corpus.
 
-A passage is any string of :data:`LENGTH` bytes. Sorting every suffix of a corpus
-would take eight bytes and more for each byte of text, so suffixes are sampled at
-places that the text itself chooses: of the 56-byte strings within a passage, the
-one with the least hash is its anchor. Copies of a passage have their anchors at
+A passage is any string of :data:`LENGTH` bytes, and passages are compared by their
+64-bit hashes. A hash for every place would take eight bytes for each byte of text,
+so passages are looked up at places that the text itself chooses: of the 56-byte
+strings within a passage, the one with the least hash is its anchor. Copies of a passage have their anchors at
 the same place, so no copy is missed.
 
-1. Every task goes through its documents in order. The sampled suffixes of each
+1. Every task goes through its documents in order. The hashes found in each
    new part are sorted and looked up in the levels of a sorted index; levels of
-   equal size merge (:class:`Levels`). What a task has seen before is settled there.
+   similar size merge (:class:`Levels`). What a task has seen before is settled there.
 2. What each task saw first is merged over all tasks, by anchor. Places where all
    passages of an anchor stand earlier are repeats. Anchors that stand in
    differing surroundings are looked at passage by passage, in the same two steps.
