@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from newsflow.llm.tables import text_slices
 
-GRAM, WINDOW = 8, 16
+GRAM, WINDOW = 8, 24
 
 #: Characters hashed at once.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 16
 
 BASE = 0x9E3779B97F4A7C15
 
@@ -36,13 +36,13 @@ def powers(base: int) -> np.ndarray:
 
 
 def rolling_hashes(characters: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of ``length`` characters: its terms of one running sum, moved to the same power."""
+    """32-bit hash of each run of ``length`` characters: its terms of one running sum, moved to the same power."""
     n = len(characters)
     sums = np.r_[np.uint64(0), np.cumsum(characters * powers(pow(BASE, -1, 1 << 64))[:n])]
     h = (sums[length:] - sums[:-length]) * powers(BASE)[:n - length + 1]
     for shift, factor in ((32, 0xBF58476D1CE4E5B9), (29, 0x94D049BB133111EB)):
         h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-    return h ^ (h >> np.uint64(32))
+    return h >> np.uint64(32)
 
 
 def rightmost_least(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -104,5 +104,8 @@ def agreeing(a: str, b: str) -> Column:
 
 
 def as_text(marks: str) -> Column:
-    """A fingerprint as text: ``hash@position`` for each mark, hashes in hexadecimal."""
-    return F.array_join(F.transform(marks, lambda m: F.concat_ws("@", F.hex(m["hash"]), m["position"])), " ")
+    """A fingerprint as text: for each mark its hash in hexadecimal, a plus sign and how far it lies from the mark before it."""
+    def gap(mark: Column, i: Column) -> Column:
+        return mark["position"] - F.coalesce(F.get(marks, i - 1)["position"], F.lit(0))
+
+    return F.array_join(F.transform(marks, lambda m, i: F.concat_ws("+", F.hex(m["hash"]), gap(m, i))), " ")

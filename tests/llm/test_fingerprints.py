@@ -47,3 +47,14 @@ def test_likeness_of_equal_empty_and_missing_texts(spark):
     found = table.withColumns({"x": fp.fingerprint("a"), "y": fp.fingerprint("b")}).select("likeness", fp.likeness("x", "y").alias("found"))
     assert all(r.likeness == r.found for r in found.collect())
     assert found.filter("false").count() == 0
+
+
+def test_text_form_holds_hashes_and_gaps(spark):
+    text = "A sentence long enough for more than two marks, with some words at its end."
+    found = spark.createDataFrame([(text,), ("",)], "text string").select(fp.fingerprint("text").alias("m")).select(fp.as_text("m")).collect()
+    at, marks = 0, []
+    for mark in found[0][0].split():
+        digits, gap = mark.split("+")
+        at += int(gap)
+        marks.append((at, int(digits, 16)))
+    assert marks == plain_marks(text) and len(marks) > 2 and found[1][0] == ""
