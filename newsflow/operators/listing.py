@@ -21,6 +21,9 @@ from newsflow.functions import text as tx
 PERMALINK_BASE = "https://www.reddit.com"
 EVENT_SOURCE = "reddit"
 
+#: A page has fewer than 2**20 posts, which leaves 43 bits for fetch numbers.
+POSITION_BITS = 20
+
 CHILD_FIELDS = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("subreddit", T.StringType()),
@@ -173,7 +176,7 @@ def events_to_topic_records(events: DataFrame) -> DataFrame:
     """Topic records keyed by id: key = id bytes, value = the event as JSON.
 
     ``offset`` orders records by arrival without a global sort: the fetch number
-    in the high bits and the reversed page position in the low bits.
+    in the high bits and the reversed page position in the low :data:`POSITION_BITS`.
     """
     value = F.to_json(F.struct(
         "id", "source", "subreddit", "title", "author", "score", "num_comments", "url",
@@ -183,7 +186,7 @@ def events_to_topic_records(events: DataFrame) -> DataFrame:
         F.encode("id", "UTF-8").alias("key"),
         F.encode(value, "UTF-8").alias("value"),
         F.lit(0).alias("partition"),
-        (F.shiftleft(F.col("fetch_seq"), 32) + (F.lit(2**31 - 1) - F.col("pos"))).alias("offset"),
+        (F.shiftleft(F.col("fetch_seq"), POSITION_BITS) + (F.lit(2**POSITION_BITS - 1) - F.col("pos"))).alias("offset"),
         F.col("ingested_at").alias("timestamp"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.ordering import global_rank
 from newsflow.operators.classify import BatchModel, classify
-from newsflow.operators.listing import feed_overlap, parse_pages
+from newsflow.operators.listing import events_to_topic_records, feed_overlap, first_seen_events, parse_pages
 from newsflow.operators.topic import parse_events, quarantine_reasons
 from newsflow.sources import listing_poll
 
@@ -41,20 +41,29 @@ def test_only_the_title_a_batch_model_fails_on_is_an_error(spark):
 def test_a_restarted_poller_uses_no_fetch_number_twice(monkeypatch):
     now = [1_000_003.0]
     monkeypatch.setattr(listing_poll.time, "time", lambda: now[0])
-    options = {"feeds": "a,b", "interval_seconds": "10"}
-    reader = listing_poll.ListingPollReader(options)
+    reader = listing_poll.ListingPollReader({"feeds": "a,b,c", "interval_seconds": "10"})
     at, seen = reader.initialOffset(), []
-    for wait, restart in ((0, False), (10, False), (500, True), (10, True)):
+    for wait, feeds in ((0, None), (10, None), (500, "a,b,c"), (10, "a,b"), (10, "a,b,c,d")):
         now[0] += wait
-        if restart:
-            reader = listing_poll.ListingPollReader(options)
+        if feeds:
+            reader = listing_poll.ListingPollReader({"feeds": feeds, "interval_seconds": "10"})
         end = reader.latestOffset()
-        batch = [p.cycle * 2 + p.index for p in reader.partitions(at, end)]
-        assert len(batch) == 2  # cycles missed while stopped are not made up for
+        batch = [seq for p in reader.partitions(at, end) for seq, _ in p.fetches]
+        assert len(batch) == len(reader.feeds)  # cycles missed while stopped are not made up for
         seen, at = seen + batch, end
     assert seen == sorted(set(seen))
 
 
+def test_topic_offsets_stay_positive_and_in_arrival_order_for_many_feeds(spark):
+    # Twelve feeds polled every second, from a cycle of 2026 on.
+    seqs = [1_770_000_000 * listing_poll.STRIDE + i for i in (0, 1, 11)] + [1_770_000_001 * listing_poll.STRIDE]
+    body = json.dumps({"data": {"children": [{"kind": "t3", "data": {"id": "later"}}, {"kind": "t3", "data": {"id": "first"}}]}})
+    pages = [(seq, "a", None, 200, body.replace("later", f"later{seq}").replace("first", f"first{seq}")) for seq in seqs]
+    records = events_to_topic_records(first_seen_events(parse_pages(spark.createDataFrame(pages, listing_poll.SCHEMA))))
+    keys = [bytes(r.key).decode() for r in records.orderBy("offset").filter("offset > 0").collect()]
+    assert keys == [f"{name}{seq}" for seq in seqs for name in ("first", "later")]
+
+
 def test_feeds_without_a_shared_post_are_listed_too(spark):
     def page(seq, feed, ids):
         body = json.dumps({"data": {"children": [{"kind": "t3", "data": {"id": i, "title": "x"}} for i in ids]}})
