@@ -29,6 +29,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents where they are missing."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write ``data`` as the file ``path``, replacing it."""
     fs, p = _fs_and_path(spark, path)
