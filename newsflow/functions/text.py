@@ -102,11 +102,16 @@ def number_or_zero(c) -> Column:
     return F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0))
 
 
-def lenient_int(c, type_: str = "int") -> Column:
-    """A JSON number or numeric text truncated toward zero; anything else 0."""
+def truncated_number(c, type_: str = "bigint") -> Column:
+    """A JSON number or numeric text truncated toward zero; anything else null."""
     s = strip_ws(col_of(c))
     d = F.when(s.rlike(_NUMBER_RE), s.try_cast("decimal(38,9)"))
-    return F.coalesce(d.try_cast(type_), F.lit(0).cast(type_))
+    return d.try_cast(type_)
+
+
+def lenient_int(c, type_: str = "int") -> Column:
+    """A JSON number or numeric text truncated toward zero; anything else 0."""
+    return F.coalesce(truncated_number(c, type_), F.lit(0).cast(type_))
 
 
 def is_number_text(c) -> Column:

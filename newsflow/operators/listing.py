@@ -172,6 +172,13 @@ def first_seen_events(pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_engagement(pages: DataFrame) -> DataFrame:
+    """``id, seen_at, score, num_comments`` from each post's latest sighting; null where that has no number."""
+    s = sightings(pages).filter(valid_id())
+    numbers = F.struct(F.col("fetched_at").alias("seen_at"), *[tx.truncated_number(c).alias(c) for c in ("score", "num_comments")])
+    return s.groupBy("id").agg(F.max_by(numbers, F.struct(F.col("fetch_seq"), (-F.col("pos")).alias("neg_pos"))).alias("e")).select("id", "e.*")
+
+
 def events_to_topic_records(events: DataFrame) -> DataFrame:
     """Topic records keyed by id: key = id bytes, value = the event as JSON.
 

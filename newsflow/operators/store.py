@@ -34,11 +34,14 @@ def latest_cells(puts: DataFrame, cells: list[str] | None = None) -> DataFrame:
 
 
 def new_puts(rows: DataFrame, puts: DataFrame) -> DataFrame:
-    """``rows`` (``row_key`` and text cells) as puts that a read prefers to all of ``puts``. Cells that ``rows`` lacks stay as they are."""
+    """``rows`` (``row_key`` and text cells) as puts that a read prefers to all of ``puts``.
+
+    Rows may bring a ``version`` of their own. Cells that ``rows`` lacks, or holds as null, stay as they are.
+    """
     last = puts.agg(F.max("put_seq").alias("put_seq"), F.max("version").alias("version")).first()
     return rows.select(
         (F.monotonically_increasing_id() + F.lit((last.put_seq or 0) + 1)).alias("put_seq"), "row_key",
-        F.greatest(F.unix_millis(F.current_timestamp()), F.lit(last.version or 0)).alias("version"),
+        (F.col("version") if "version" in rows.columns else F.greatest(F.unix_millis(F.current_timestamp()), F.lit(last.version or 0))).alias("version"),
         *[(F.encode(F.col(c).cast("string"), "UTF-8") if c in rows.columns else F.lit(None).cast("binary")).alias(c) for c in STORE_CELLS],
     )
 
@@ -209,6 +212,16 @@ def label_share_by_write_day(puts: DataFrame) -> DataFrame:
     return c.withColumn("share", F.col("puts") / F.sum("puts").over(Window.partitionBy("day")))
 
 
+def label_differences(live: DataFrame, candidate: DataFrame) -> DataFrame:
+    """Ids by the pair of labels they have in two stores, with the mean confidence in each; '' where a store lacks them."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("id", F.col("prediction_label").alias(f"{name}_label"), F.col("prediction_confidence").alias(f"{name}_confidence"))
+
+    both = side(live, "live").join(side(candidate, "candidate"), "id", "full_outer").fillna("", ["live_label", "candidate_label"])
+    return both.groupBy("live_label", "candidate_label").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.avg(c).alias(c) for c in ("live_confidence", "candidate_confidence")])
+
+
 def store_ids(puts: DataFrame) -> DataFrame:
     """Distinct stored ids (row keys as UTF-8 text) with their greatest version as a timestamp."""
     return puts.groupBy(tx.decode_utf8("row_key").alias("id")).agg(

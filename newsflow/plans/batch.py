@@ -243,38 +243,74 @@ def classify_topic_to_store(spark: SparkSession, folder: str, model=None) -> Dat
     return store.read_latest()
 
 
-def replay_topic_into_store(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    """Replay the whole topic with another model into a store holding the put log's view.
+def _topic_stream(spark: SparkSession, folder: str, fail_on_data_loss: bool = True) -> DataFrame:
+    # A table in a single file can only be streamed by a pattern that matches it.
+    return file_stream(spark, os.path.join(folder, "news_topic.parque[t]"), "news_topic", fail_on_data_loss=fail_on_data_loss)
+
+
+def stored_view(spark: SparkSession, folder: str) -> KeyedStore:
+    """A new keyed store that holds what the put log in ``folder`` shows."""
+    cells = st.decoded_view(st.latest_cells(tables.store_puts(spark, folder)))
+    store = KeyedStore(spark, new_work_dir(spark, "store"))
+    # Before any topic record, so that every record wins over these rows.
+    store.upsert(cells.select(
+        *[tx.number_or_zero(c).alias(c) if c == "prediction_confidence" else F.col(c) for c in ROW_COLUMNS],
+        F.lit(-1).cast("long").alias("offset")), run=0, batch_id=0)
+    return store
 
-    The existing view is loaded as run 0. The replay streams the topic from its
-    start with a checkpoint of its own and writes as run 1, so its
-    rows win per id and ids it does not produce keep their stored cells.
+
+def replay_topic_into_store(
+    spark: SparkSession, folder: str, model=None, store: KeyedStore | None = None, fail_on_data_loss: bool = True,
+) -> DataFrame:
+    """Replay the whole topic with another model into ``store``, by default one with the put log's view.
+
+    The replay streams the topic from its start with a checkpoint of its own.
+    Readers see the store as it was until the replay has ended, then all its rows
+    at once. Ids it does not produce keep their stored cells.
     """
     prepare(spark)
-    cells = st.decoded_view(st.latest_cells(tables.store_puts(spark, folder)))
-    existing = cells.select(
-        *[tx.number_or_zero(c).alias(c) if c == "prediction_confidence" else F.col(c)
-          for c in ROW_COLUMNS],
-        F.lit(0).cast("long").alias("offset"),
-    )
-    store = KeyedStore(spark, new_work_dir(spark, "replay-store"))
-    store.upsert(existing, run=0, batch_id=0)
-    # A table in a single file can only be streamed by a pattern that matches it.
-    topic = file_stream(spark, os.path.join(folder, "news_topic.parque[t]"), "news_topic")
-    jobs.classify_topic_stream(
-        topic, store.path, new_work_dir(spark, "replay-checkpoint"), model or cl.HashModel(), run=1).awaitTermination()
+    store = store or stored_view(spark, folder)
+    jobs.replay_topic(_topic_stream(spark, folder, fail_on_data_loss), store, new_work_dir(spark, "replay-checkpoint"), model or cl.HashModel())
     return store.read_latest()
 
 
+def shadow_replay_comparison(spark: SparkSession, folder: str, model=None, fail_on_data_loss: bool = True) -> DataFrame:
+    """Try ``model`` on the whole topic in a store of its own, and count how its labels differ from the live store's."""
+    shadow = KeyedStore(spark, new_work_dir(prepare(spark), "shadow-store"))
+    jobs.replay_topic(_topic_stream(spark, folder, fail_on_data_loss), shadow, new_work_dir(spark, "shadow-checkpoint"), model or cl.HashModel())
+    live = _view(spark, folder, ["prediction_label", "prediction_confidence"]).select("id", "prediction_label", "prediction_confidence")
+    return st.label_differences(live, shadow.read_latest().withColumn("prediction_label", tx.normalize_label("prediction_label")))
+
+
+def put_rows(spark: SparkSession, puts: DataFrame, rows: DataFrame, into: str) -> DataFrame:
+    """Append ``rows`` to the put log in folder ``into``; gives the puts this added."""
+    last = puts.agg(F.max("put_seq")).first()[0] or 0
+    st.new_puts(rows, puts).write.mode("append").parquet(into)
+    return spark.read.schema(tables.STORE_PUTS).parquet(into).filter(F.col("put_seq") > last)
+
+
 def upsert_puts(spark: SparkSession, puts: DataFrame, rows: DataFrame, into: str) -> DataFrame:
     """Append ``rows`` to the put log in folder ``into`` and read back what the store now holds for their keys."""
-    st.new_puts(rows, puts).write.mode("append").parquet(into)
-    last = puts.agg(F.max("put_seq")).first()[0] or 0
-    added = spark.read.schema(tables.STORE_PUTS).parquet(into).filter(F.col("put_seq") > last)
+    added = put_rows(spark, puts, rows, into)
     keys = added.select("row_key").distinct()
     return st.decoded_view(st.latest_cells(puts.unionByName(added).join(keys, "row_key", "left_semi")))
 
 
+def _missing_posts(spark: SparkSession, folder: str, puts: DataFrame, model) -> DataFrame:
+    """Published posts without a put, classified."""
+    stored = puts.select(F.col("row_key").cast("string").alias("id")).distinct()
+    rows = tp.latest_store_rows(tables.news_topic(spark, folder)).join(stored, "id", "left_anti")
+    return cl.classify(rows, "title", model or cl.HashModel()).withColumn("row_key", F.encode("id", "UTF-8"))
+
+
+def _failed_predictions(puts: DataFrame, model) -> DataFrame:
+    """New predictions for stored posts whose last one is ERROR."""
+    cells = ["title", "prediction_label"]
+    v = st.decoded_view(st.latest_cells(puts, cells), cells)
+    err = v.filter(tx.to_upper(tx.strip_ws("prediction_label")) == "ERROR").select("row_key", "title")
+    return cl.classify(err, "title", model or cl.HashModel()).drop("title")
+
+
 def backfill_missing_ids(spark: SparkSession, folder: str, model=None, into: str | None = None) -> DataFrame:
     """Classify topic posts the store never received and put them into it.
 
@@ -282,11 +318,8 @@ def backfill_missing_ids(spark: SparkSession, folder: str, model=None, into: str
     ``store_puts.parquet`` folder there and every later read sees them; by default
     they get a folder of their own, to be added to the store after a look at them.
     """
-    prepare(spark)
-    puts = tables.store_puts(spark, folder)
-    stored = puts.select(F.col("row_key").cast("string").alias("id")).distinct()
-    rows = tp.latest_store_rows(tables.news_topic(spark, folder)).join(stored, "id", "left_anti")
-    scored = cl.classify(rows, "title", model or cl.HashModel()).withColumn("row_key", F.encode("id", "UTF-8"))
+    puts = tables.store_puts(prepare(spark), folder)
+    scored = _missing_posts(spark, folder, puts, model)
     return upsert_puts(spark, puts, scored, into or new_work_dir(spark, "backfill-puts")).select(
         *[tx.number_or_zero(c).alias(c) if c == "prediction_confidence" else c for c in ROW_COLUMNS])
 
@@ -296,16 +329,48 @@ def rescore_error_rows(spark: SparkSession, folder: str, model=None, into: str |
 
     ``into`` is the put log they are appended to, as in :func:`backfill_missing_ids`.
     """
-    prepare(spark)
-    puts = tables.store_puts(spark, folder)
-    cells = ["title", "prediction_label"]
-    v = st.decoded_view(st.latest_cells(puts, cells), cells)
-    err = v.filter(tx.to_upper(tx.strip_ws("prediction_label")) == "ERROR").select("row_key", "title")
-    scored = cl.classify(err, "title", model or cl.HashModel()).drop("title")
+    puts = tables.store_puts(prepare(spark), folder)
+    scored = _failed_predictions(puts, model)
     return upsert_puts(spark, puts, scored, into or new_work_dir(spark, "rescored-puts")).select(
         "id", "title", "prediction_label", tx.number_or_zero("prediction_confidence").alias("prediction_confidence"))
 
 
+def repair_store(spark: SparkSession, folder: str, model=None, into: str | None = None) -> DataFrame:
+    """Add published posts that the store lacks and classify failed ones again, in one write; gives the whole repaired store.
+
+    ``repair`` tells what was done to each post. ``into`` is the put log the repairs
+    are appended to, as in :func:`backfill_missing_ids`.
+    """
+    puts = tables.store_puts(prepare(spark), folder)
+    path = new_work_dir(spark, "repairs")
+    _missing_posts(spark, folder, puts, model).withColumn("repair", F.lit("added")).unionByName(
+        _failed_predictions(puts, model).withColumn("repair", F.lit("rescored")), allowMissingColumns=True).write.parquet(path)
+    repairs = spark.read.parquet(path)
+    store = puts.unionByName(put_rows(spark, puts, repairs, into or new_work_dir(spark, "repaired-puts")))
+    view = st.store_view(store, ["title", "prediction_label", "prediction_confidence"])
+    return view.join(repairs.select("row_key", "repair"), "row_key", "left").select(
+        "id", "title", "prediction_label", "prediction_confidence", F.coalesce("repair", F.lit("none")).alias("repair"))
+
+
+def refresh_store_engagement(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    """Bring stored scores and comment counts up to date with sightings later than a post's last put.
+
+    The new numbers are puts as old as their sighting, so they never hide a newer
+    put, and a second run finds nothing to do. ``into`` is the put log they are
+    appended to, as in :func:`backfill_missing_ids`.
+    """
+    puts = tables.store_puts(prepare(spark), folder)
+    numbers = ["score", "num_comments"]
+    stored = st.typed_view(st.decoded_view(st.latest_cells(puts, numbers), numbers)).select(
+        "row_key", F.col("row_key").cast("string").alias("id"), "last_version", *[F.col(c).alias(f"old_{c}") for c in numbers])
+    path = new_work_dir(spark, "engagement")
+    stored.join(ls.latest_engagement(_pages(spark, folder)), "id").withColumn("version", F.unix_millis("seen_at")) \
+        .filter("version > last_version").write.parquet(path)
+    fresh = spark.read.parquet(path)
+    put_rows(spark, puts, fresh.select("row_key", "version", *numbers), into or new_work_dir(spark, "engagement-puts"))
+    return fresh.select("id", "seen_at", *[c for n in numbers for c in (f"old_{n}", F.coalesce(F.col(n).cast("double"), f"old_{n}").alias(n))])
+
+
 def classify_labelled_titles(spark: SparkSession, folder: str, model=None) -> DataFrame:
     labels = tables.headline_labels(prepare(spark), folder).select("label_id", "title")
     return cl.classify(labels, "title", model or cl.HashModel())

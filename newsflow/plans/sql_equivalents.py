@@ -924,6 +924,72 @@ REPOST_CLUSTERS = "WITH RECURSIVE " + _TITLE_TOKEN_SETS.strip()[len("WITH "):] +
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels
 """
 
+
+
+def _with_predictions(rows: str) -> str:
+    """SQL that adds the hash model's ``prediction_label`` and ``prediction_confidence`` for the column ``title`` of ``rows``."""
+    return f"""
+SELECT * EXCLUDE (stripped, z),
+  CASE WHEN stripped = '' THEN 'UNKNOWN' WHEN stripped = '__fail__' THEN 'ERROR'
+       WHEN coalesce(z, 0) > 0 THEN 'LABEL_1' ELSE 'LABEL_0' END AS prediction_label,
+  CASE WHEN stripped IN ('', '__fail__') THEN 0.0 ELSE 1.0 / (1.0 + exp(-abs(coalesce(z, 0)) / 256.0)) END AS prediction_confidence
+FROM (SELECT *, list_sum(list_transform(regexp_extract_all(stripped, '[A-Za-z0-9]+'),
+                                        lambda w: ('0x' || substr(md5(lower(w)), 1, 2))::INTEGER - 128)) AS z
+      FROM (SELECT *, {_stripped("title")} AS stripped FROM {rows}))"""
+
+
+LIVE_FEEDS_TO_STORE = "WITH posts AS (" + INGEST_PAGES_TO_TOPIC + """), events AS (
+  SELECT id, source, subreddit, title, author, CAST(score AS VARCHAR) AS score, CAST(num_comments AS VARCHAR) AS num_comments, url,
+         permalink, regexp_replace(strftime(ingested_at, '%Y-%m-%dT%H:%M:%S.%fZ'), '([.]000)?000Z$|[.]000000Z$', 'Z') AS ingested_at
+  FROM posts
+)""" + _with_predictions("events")
+
+VIRAL_FAKE_ALERTS = _SIGHTINGS + _SIGHTING_FIELDS + f"""
+, posts AS (
+  SELECT id, coalesce(title, '') AS title, {_lenient_int("score")} AS score, feed_url, fetched_at AS alerted_at, fetch_seq, pos
+  FROM fields WHERE length(id) > 0
+), scored AS (""" + _with_predictions("posts") + """
+), alarming AS (
+  SELECT id, arg_min(scored, {'s': fetch_seq, 'p': -pos}) AS r FROM scored WHERE score >= 100 AND prediction_label = 'LABEL_1' GROUP BY id
+)
+SELECT id, r.title, r.score, r.prediction_confidence, r.feed_url, r.alerted_at FROM alarming
+"""
+
+SHADOW_REPLAY_COMPARISON = "WITH live AS (" + SCAN_STORE_LATEST + "), candidate AS (" + CLASSIFY_TOPIC_TO_STORE + """), both_stores AS (
+  SELECT coalesce(l.prediction_label, '') AS live_label,
+         CASE c.prediction_label WHEN 'LABEL_0' THEN 'REAL' WHEN 'LABEL_1' THEN 'FAKE' ELSE coalesce(c.prediction_label, '') END AS candidate_label,
+         l.prediction_confidence AS lc, c.prediction_confidence AS cc
+  FROM live l FULL JOIN candidate c USING (id)
+)
+SELECT live_label, candidate_label, count(*) AS posts, avg(lc) AS live_confidence, avg(cc) AS candidate_confidence
+FROM both_stores GROUP BY ALL
+"""
+
+REPAIR_STORE = "WITH stored AS (" + SCAN_STORE_LATEST + "), missing AS (" + BACKFILL_MISSING_IDS + "), rescored AS (" + RESCORE_ERROR_ROWS + """),
+repaired AS (
+  SELECT id, title, prediction_label, prediction_confidence, 'added' AS repair FROM missing
+  UNION ALL SELECT id, title, prediction_label, prediction_confidence, 'rescored' FROM rescored
+  UNION ALL SELECT id, title, prediction_label, prediction_confidence, 'none' FROM stored WHERE id NOT IN (SELECT id FROM rescored)
+)
+SELECT * REPLACE (CASE prediction_label WHEN 'LABEL_0' THEN 'REAL' WHEN 'LABEL_1' THEN 'FAKE' ELSE prediction_label END AS prediction_label)
+FROM repaired
+"""
+
+REFRESH_STORE_ENGAGEMENT = _SIGHTINGS + _SIGHTING_FIELDS + f"""
+, seen AS (
+  SELECT id, arg_max(fields, {{'s': fetch_seq, 'p': -pos}}) AS e FROM fields WHERE length(id) > 0 GROUP BY id
+), latest AS (""" + COMPACT_STORE_SNAPSHOT + f"""), stored AS (
+  SELECT {_dec("row_key")} AS id, last_version, {_number_or_zero("coalesce(" + _dec("score") + ", '')")} AS old_score,
+         {_number_or_zero("coalesce(" + _dec("num_comments") + ", '')")} AS old_num_comments
+  FROM latest
+)
+SELECT id, e.fetched_at AS seen_at, old_score, old_num_comments,
+  CASE WHEN regexp_full_match({_stripped("coalesce(e.score, '')")}, '{_NUMBER}') THEN {_lenient_int("e.score")} ELSE old_score END AS score,
+  CASE WHEN regexp_full_match({_stripped("coalesce(e.num_comments, '')")}, '{_NUMBER}') THEN {_lenient_int("e.num_comments")}
+       ELSE old_num_comments END AS num_comments
+FROM stored JOIN seen USING (id) WHERE epoch_ms(e.fetched_at) > last_version
+"""
+
 BY_JOB = {
     "dashboard_kpis": DASHBOARD_KPIS,
     "label_distribution": LABEL_DISTRIBUTION,
@@ -978,6 +1044,9 @@ BY_JOB = {
     "end_to_end_headline_summary": END_TO_END_HEADLINE_SUMMARY,
     "rescore_error_rows": RESCORE_ERROR_ROWS,
     "replay_topic_into_store": REPLAY_TOPIC_INTO_STORE,
+    "shadow_replay_comparison": SHADOW_REPLAY_COMPARISON,
+    "repair_store": REPAIR_STORE,
+    "refresh_store_engagement": REFRESH_STORE_ENGAGEMENT,
     "classify_labelled_titles": CLASSIFY_LABELLED_TITLES,
     "calibration_by_confidence_bin": CALIBRATION_BY_CONFIDENCE_BIN,
     "hourly_first_seen_counts": HOURLY_FIRST_SEEN_COUNTS,

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from newsflow.operators.classify import HashModel, classify
+from newsflow.operators.classify import HashModel, classify, prediction
+from newsflow.operators.topic import latest_store_rows
 from newsflow.plans import batch
 from newsflow.sources import tables
 
@@ -37,3 +38,63 @@ def test_rescored_posts_lose_their_error_and_keep_the_rest(spark, small, tmp_pat
         old = before[r.id]
         assert (r.title, r.author, r.score) == (old.title, old.author, old.score)
         assert r.prediction_confidence == want.get(r.id, old.prediction_confidence)
+
+
+def test_one_repair_adds_and_rescores_and_a_second_changes_nothing(spark, small, tmp_path):
+    folder = str(tmp_path)
+    lost = [r.id for r in batch.classify_topic_to_store(spark, small).orderBy("id").limit(5).collect()]
+    puts = own_tables(spark, small, folder, lost)
+    before = batch.scan_store_latest(spark, folder).count()
+    repaired = {r.id: r for r in batch.repair_store(spark, folder, into=puts).collect()}
+    assert {i for i, r in repaired.items() if r.repair == "added"} >= set(lost) and len(repaired) > before
+
+    def stored():
+        return {r.id: (r.title, r.prediction_label, r.prediction_confidence) for r in batch.scan_store_latest(spark, folder).collect()}
+
+    after = stored()
+    assert after == {i: (r.title, r.prediction_label, r.prediction_confidence) for i, r in repaired.items()}
+    again = batch.repair_store(spark, folder, into=puts)
+    assert again.filter("repair = 'added'").count() == 0 and stored() == after
+
+
+def test_refreshed_numbers_reach_the_store_once(spark, small, tmp_path):
+    folder = str(tmp_path)
+    puts = own_tables(spark, small, folder)
+    tables.listing_pages(spark, small).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 60 DAYS")) \
+        .write.parquet(tables.table_path(folder, "listing_pages"))
+    before = {r.id: r for r in batch.scan_store_latest(spark, folder).collect()}
+    fresh = {r.id: (r.score, r.num_comments) for r in batch.refresh_store_engagement(spark, folder, into=puts).collect()}
+    assert fresh
+    for r in batch.scan_store_latest(spark, folder).collect():
+        old = before[r.id]
+        assert (r.score, r.num_comments) == fresh.get(r.id, (old.score, old.num_comments))
+        assert (r.title, r.prediction_label, r.ingested_at) == (old.title, old.prediction_label, old.ingested_at)
+    assert batch.refresh_store_engagement(spark, folder).count() == 0
+
+
+class Always:
+    """A made-up model that gives every title the same label."""
+
+    def __init__(self, label):
+        self.label = label
+
+    def predict(self, text):
+        return prediction(self.label, 0.5)
+
+
+def test_readers_see_a_replay_only_when_it_is_done(spark, small):
+    store = batch.stored_view(spark, small)
+    before = sorted(store.read_latest().collect())
+    topic = tables.news_topic(spark, small)
+    run = store.begin_run()
+    half = classify(latest_store_rows(topic), "title", Always("LABEL_1"))
+    store.upsert(half, run, batch_id=0)
+    assert sorted(store.read_latest().collect()) == before  # This replay was cut short and never commits.
+    replayed = {r.id for r in latest_store_rows(topic).collect()}
+    found = {r.id: r.prediction_label for r in batch.replay_topic_into_store(spark, small, Always("LABEL_0"), store).collect()}
+    assert found.keys() >= replayed and all(found[i] in ("LABEL_0", "UNKNOWN") for i in replayed)
+    assert {i: label for i, label in found.items() if i not in replayed} == {r.id: r.prediction_label for r in before if r.id not in replayed}
+    # A record that the live stream takes in after the replay began still wins.
+    newer = half.limit(1).withColumns({"offset": F.lit(1 << 40), "title": F.lit("newer")})
+    store.upsert(newer, run=0, batch_id=7)
+    assert store.read_latest().filter("title = 'newer'").count() == 1
