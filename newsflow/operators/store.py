@@ -51,15 +51,16 @@ def compact_snapshot(puts: DataFrame) -> DataFrame:
     return latest_cells(puts).select("row_key", *STORE_CELLS, "last_version", "puts")
 
 
-def merge_snapshots(snapshot: DataFrame) -> DataFrame:
+def merge_snapshots(snapshot: DataFrame, *clustered_by: str) -> DataFrame:
     """Merge snapshot rows of the same row_key (e.g. an old snapshot and a new batch's snapshot).
 
+    If all rows of a key share the values of ``clustered_by`` and lie in partitions by them, nothing is shuffled.
     Needs the per-cell winning order, so snapshots carry ``<cell>_ord`` columns; see
     :func:`snapshot_with_order`.
     """
     aggs = [F.max_by(F.col(c), F.col(f"{c}_ord")).alias(c) for c in STORE_CELLS]
     ords = [F.max(F.col(f"{c}_ord")).alias(f"{c}_ord") for c in STORE_CELLS]
-    return snapshot.groupBy("row_key").agg(
+    return snapshot.groupBy(*clustered_by, "row_key").agg(
         *aggs, *ords, F.max("last_version").alias("last_version"), F.sum("puts").alias("puts")
     )
 

@@ -363,6 +363,8 @@ COMPACT_STORE_SNAPSHOT = "SELECT row_key, " + ", ".join(
     f"arg_max({c}, {{'v': version, 's': put_seq}}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _CELLS
 ) + ", max(version) AS last_version, count(*) AS puts FROM store_puts GROUP BY row_key"
 
+STORE_COMPACTION_RETENTION = "SELECT *, 1 AS versions_kept FROM (" + COMPACT_STORE_SNAPSHOT + ")"
+
 ARCHIVE_TOPIC_BY_DAY = """
 SELECT partition, "offset", key, value, timestamp, CAST(timestamp AS DATE) AS day FROM news_topic
 """
