@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.llm.tables import text_slices, written
+from newsflow.llm.tables import text_slices, with_other_columns, written
 
 #: Bytes of benchmark texts sent to the tasks at once. A larger benchmark is scanned in blocks of this size.
 BLOCK_BYTES = 32 << 20
@@ -163,9 +163,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, remove
     """
     if remove not in ("documents", "passages"):
         raise ValueError(f"remove: {remove!r}")
-    found = with_overlap(docs, benchmark, width)
-    if remove == "documents":
-        found = found.filter(F.size("overlap.runs") == 0)
-    else:
-        found = found.withColumn("text", without_runs("text", "overlap"))
-    return found.select(*docs.columns)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        found = with_overlap(rows, benchmark, width)
+        if remove == "documents":
+            return found.filter(F.size("overlap.runs") == 0)
+        return found.withColumn("text", without_runs("text", "overlap"))
+
+    return with_other_columns(docs, clean)

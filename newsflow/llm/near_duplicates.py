@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.llm.chunks import MARK, distinct_chunks
-from newsflow.llm.tables import text_slices, written
+from newsflow.llm.tables import text_slices, with_other_columns, written
 from newsflow.operators.similarity import connected_components
 
 WORDS = 5
@@ -276,5 +276,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near copies, the one with the least ``doc_id``, with all its columns."""
     _, classes = groups(docs)
     order = F.struct(F.col("first_id").isNull(), "first_id", "key")
-    kept = classes.groupBy("component").agg(F.min_by(F.struct("key", "first_id"), order).alias("kept"))
-    return first_rows(docs, kept.select("kept.*")).select(*docs.columns)
+    kept = classes.groupBy("component").agg(F.min_by(F.struct("key", "first_id"), order).alias("kept")).select("kept.*")
+    return with_other_columns(docs, lambda rows: first_rows(rows, kept))

@@ -195,7 +195,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     The hash settings are fitted on at most :data:`SAMPLE` vectors; all vectors
     are indexed. A query for which the buckets hold fewer than ``k`` rows is
-    compared with all rows, so it gets fewer only if there are no more.
+    compared with all rows, so it gets fewer only if there are no more. Without usable
+    vectors the result is empty.
     """
     def clean(rows: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")
@@ -204,7 +205,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     rows, asked = clean(vectors), clean(queries)
     sample = [r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()]
-    common = max({len(v) for v in sample}, key=[len(v) for v in sample].count, default=0)
+    if not sample:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    common = max({len(v) for v in sample}, key=[len(v) for v in sample].count)
     hashing = fit(np.array([v for v in sample if len(v) == common], float).reshape(-1, common), k)
     found = written(compare(bucketed(asked, hashing, hashing.probes), bucketed(rows, hashing, 1), k), "neighbours")
     served = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)

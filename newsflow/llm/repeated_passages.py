@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.llm.near_duplicates import ODD, mixed
-from newsflow.llm.tables import text_slices, written
+from newsflow.llm.tables import text_slices, with_other_columns, written
 
 #: Bytes of a passage, and of the strings among which its anchor is chosen.
 LENGTH, ANCHOR = 100, 56
@@ -314,7 +314,7 @@ def rest_of(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with texts that no longer hold passages which stand earlier (see :func:`with_repeats`)."""
-    return with_repeats(docs).withColumn("text", rest_of("text", "repeats")).select(*docs.columns)
+    return with_other_columns(docs, lambda rows: with_repeats(rows).withColumn("text", rest_of("text", "repeats")))
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.session import new_work_dir, prepare
 
@@ -65,3 +66,16 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
         yield texts.slice(start, stop - start)
         start = stop
+
+
+def with_other_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``change`` makes of ``docs``, with the same columns.
+
+    All but ``doc_id`` and ``text`` travel in one struct, so that whatever they are
+    called, they can't clash with the columns that ``change`` adds for its own use.
+    """
+    own = ("doc_id", "text")
+    others = [c for c in docs.columns if c not in own]
+    packed = F.struct(*[F.col(f"`{c}`") for c in others]).alias("others")
+    changed = change(docs.select(*own, *([packed] if others else [])))
+    return changed.select(*[F.col(c) if c in own else F.col("others").getField(c).alias(c) for c in docs.columns])

@@ -53,7 +53,10 @@ SPACED = re.compile(rf"(?<!\S)(?:{SPELLED}{GAP}){{3,}}{SPELLED}(?![^\W_])")
 ALONE = 0.03
 STRETCHED = re.compile(r"(.)\1\1")
 WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_].*[%s]|[%s].*[^\W\d_]" % ((re.escape("".join(STANDS_FOR)),) * 2), re.S)
+SYMBOL = re.compile("[%s]" % re.escape("".join(STANDS_FOR)))
+
+#: Characters of a token after which the search settles on the likeliest letters so far, so that its time grows with the length alone.
+SETTLED = 1000
 
 
 def letter_triples(docs: DataFrame) -> np.ndarray:
@@ -93,8 +96,12 @@ class Restorer:
         With ``breaks``, white space may also end a word.
         """
         best = {(0, 0): (0.0, "")}
-        before = ""
-        for c in token:
+        before, settled = "", []
+        for i, c in enumerate(token):
+            if i and i % SETTLED == 0:
+                state, (_, word) = min(best.items(), key=lambda x: x[1])
+                settled.append(word)
+                best = {state: (0.0, "")}
             choices = [(x, SYMBOL_COST) for x in STANDS_FOR.get(c, "")]
             if c.isalpha():
                 choices.append((c, 0.0))
@@ -117,7 +124,7 @@ class Restorer:
                     if key not in step or new < step[key]:
                         step[key] = new
             best, before = step, c
-        return min((cost + self.cost[a, b, 0], word) for (a, b), (cost, word) in best.items())[1]
+        return "".join([*settled, min((cost + self.cost[a, b, 0], word) for (a, b), (cost, word) in best.items())[1]])
 
     def spaced_words(self, run: str) -> set[str]:
         """The words that single characters with gaps between them may spell.
@@ -140,7 +147,7 @@ class Restorer:
     def words(self, token: str) -> list[str]:
         """The words of a token without white space: as they stand, and restored if they look disguised."""
         plain = WORD.findall(token)
-        if len(plain) >= 4 and max(map(len, plain)) == 1 or STRETCHED.search(token) or DISGUISED.search(token):
+        if len(plain) >= 4 and max(map(len, plain)) == 1 or STRETCHED.search(token) or plain and SYMBOL.search(token):
             return [*plain, self.decode(token)]
         return plain
 
@@ -232,7 +239,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     # `limit` bounds the rows that are broadcast here.
     taught = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id") \
         .select("text", F.col("toxic").cast("int").alias("toxic"), passage("text").alias("passage")) \
-        .dropDuplicates(["passage", "toxic"])
+        .groupBy("passage", "toxic").agg(F.min("text").alias("text"))
     taught = written(taught, "toxicity-sample")
     shared = spark.sparkContext.broadcast(triples)
 
