@@ -35,9 +35,24 @@ EVENT_NUMERIC_CREATED = T.StructType([
 
 def event_of(text: Column, schema: T.StructType) -> Column:
     """The JSON object that ``text`` is, or null if it is anything else, also an object with more text after it."""
-    # As the only element of an array, the object must end where the text ends.
+    # Lambdas name what is parsed, which would otherwise be parsed for each mention.
+    # Nearly all events have an id and no braces inside, so nothing can follow the object.
+    flat = F.when(text.rlike(r"^\s*\{[^{}]*\}\s*$"), F.from_json(text, schema))
+    usual = F.get(F.filter(F.array(flat), lambda e: e["id"].isNotNull()), F.lit(0))
+    # As the only element of an array, any other object must end where the text ends.
     events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    return F.when((F.size(events) == 1) & F.json_object_keys(text).isNotNull(), events[0])
+    other = F.transform(F.array(events), lambda e: F.when(F.size(e) == 1, e[0]))[0]
+    return F.coalesce(usual, F.when(text.rlike(r"^\s*\{"), other))
+
+
+def is_json_string(content: Column, text: Column, field: str) -> Column:
+    """Whether ``field`` of the object ``text``, read as ``content``, is a string there and not a number or the like.
+
+    Only where ``content`` could be anything else is the object looked at again.
+    """
+    unclear = content.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false)$|^[{\[]")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    return F.when(unclear, F.coalesce(kind == "STRING", F.lit(False))).otherwise(content.isNotNull())
 
 
 def value_text(value="value") -> Column:
@@ -58,6 +73,15 @@ def valid_events(topic: DataFrame) -> DataFrame:
     return parse_events(topic).filter(F.length("id") > 0)
 
 
+def text_events(topic: DataFrame, *strings: str) -> DataFrame:
+    """Parsed records with a non-empty id, where the id and the fields ``strings`` are JSON strings."""
+    e = event_of(value_text(), EVENT_TEXT)
+    events = topic.select("partition", "offset", "timestamp", value_text().alias("text"), *[e[f].alias(f) for f in EVENT_FIELDS])
+    for field in ("id", *strings):
+        events = events.filter(is_json_string(F.col(field), F.col("text"), field))
+    return events.filter(F.length("id") > 0).drop("text")
+
+
 def topic_order() -> Column:
     return F.struct("partition", "offset")
 
@@ -79,11 +103,10 @@ def latest_store_rows(topic: DataFrame) -> DataFrame:
     return last.select("id", *[F.coalesce(F.col("r")[f], F.lit("")).alias(f) for f in STORE_FIELDS[1:]], "r.offset")
 
 
-def first_records(topic: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per valid id from its least (partition, offset) record, with ``fields``."""
-    ev = valid_events(topic)
+def first_records(events: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per id of parsed ``events`` from its least (partition, offset) record, with ``fields``."""
     payload = F.struct("partition", "offset", "timestamp", *fields)
-    first = ev.groupBy("id").agg(F.min_by(payload, topic_order()).alias("r"))
+    first = events.groupBy("id").agg(F.min_by(payload, topic_order()).alias("r"))
     return first.select("id", *[F.col("r")[c].alias(c) for c in ["partition", "offset", "timestamp", *fields]])
 
 
@@ -108,7 +131,7 @@ def topic_integrity(topic: DataFrame) -> DataFrame:
     text = value_text()
     ev_id = event_of(text, EVENT_TEXT)["id"]
     key_text = F.col("key").cast("string")
-    mismatch = ev_id.isNotNull() & (F.col("key").isNull() | (key_text != ev_id))
+    mismatch = is_json_string(ev_id, text, "id") & (F.col("key").isNull() | (key_text != ev_id))
     base = topic.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
@@ -166,9 +189,9 @@ def hourly_first_seen_counts(topic: DataFrame, lateness_hours: float = 24.0) ->
 
 
 def numeric_created(topic: DataFrame) -> DataFrame:
-    """Valid records with created_utc parsed as a JSON number (null otherwise)."""
-    e = F.from_json(value_text(), EVENT_NUMERIC_CREATED)
-    return topic.select("partition", "offset", "timestamp", e["id"].alias("id"), e["created_utc"].alias("created_utc")) \
+    """Valid records with created_utc parsed as a JSON number (null otherwise), and their ``text``."""
+    e = event_of(value_text(), EVENT_NUMERIC_CREATED)
+    return topic.select("partition", "offset", "timestamp", e["id"].alias("id"), e["created_utc"].alias("created_utc"), value_text().alias("text")) \
         .filter(F.length("id") > 0)
 
 
@@ -186,7 +209,7 @@ def ingest_lag_quantiles(topic: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def resend_score_changes(topic: DataFrame) -> DataFrame:
     """Per id published at least twice: first and last published score and comment count."""
-    ev = valid_events(topic).select(
+    ev = text_events(topic).select(
         "id", "partition", "offset",
         tx.lenient_int("score", "bigint").alias("score"),
         tx.lenient_int("num_comments", "bigint").alias("comments"),
@@ -207,7 +230,7 @@ def resend_score_changes(topic: DataFrame) -> DataFrame:
 
 def approx_distinct_authors_by_day(topic: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: records with an id and an author, and an estimate of distinct authors (HyperLogLog)."""
-    ev = valid_events(topic).filter(F.length("author") > 0)
+    ev = text_events(topic, "author").filter(F.length("author") > 0)
     return ev.groupBy(tx.utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("author", rsd).cast("bigint").alias("authors"),
@@ -216,14 +239,14 @@ def approx_distinct_authors_by_day(topic: DataFrame, rsd: float = 0.01) -> DataF
 
 def top_authors(topic: DataFrame, k: int = 20) -> DataFrame:
     """The k authors with the most distinct posts; counts are exact, from a pre-aggregated shuffle."""
-    ev = valid_events(topic).filter(F.col("author").isNotNull()).select("author", "id").distinct()
+    ev = text_events(topic, "author").select("author", "id").distinct()
     counts = ev.groupBy("author").agg(F.count(F.lit(1)).alias("posts"))
     return counts.orderBy(F.desc("posts"), F.asc("author")).limit(k)
 
 
 def community_daily_rank(topic: DataFrame) -> DataFrame:
     """Daily league table of communities by newly published posts, with the previous day's rank."""
-    first = first_records(topic, ["subreddit"])
+    first = first_records(text_events(topic), ["subreddit"])
     per_day = first.groupBy(
         tx.utc_day("timestamp").alias("day"), F.coalesce(F.col("subreddit"), F.lit("")).alias("subreddit")
     ).agg(F.count(F.lit(1)).alias("new_posts"))
@@ -239,7 +262,7 @@ def community_daily_rank(topic: DataFrame) -> DataFrame:
 
 def posting_hour_heatmap(topic: DataFrame) -> DataFrame:
     """Distinct published posts by weekday (1 = Monday) and UTC hour of creation."""
-    r = numeric_created(topic).filter(F.col("created_utc").isNotNull())
+    r = numeric_created(topic).filter(F.col("created_utc").isNotNull() & is_json_string(F.col("id"), F.col("text"), "id"))
     first = r.groupBy("id").agg(F.min_by("created_utc", topic_order()).alias("created_utc"))
     ts = F.timestamp_seconds("created_utc")
     out = first.select((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"))
@@ -250,11 +273,11 @@ def posting_hour_heatmap(topic: DataFrame) -> DataFrame:
 
 def first_seen_ids(topic: DataFrame) -> DataFrame:
     """First record per valid id, with title and subreddit (strict first-seen, batch form)."""
-    return first_records(topic, ["title", "subreddit"]).select(
+    return first_records(valid_events(topic), ["title", "subreddit"]).select(
         "id", "partition", "offset", "timestamp", "title", "subreddit"
     )
 
 
 def topic_ids(topic: DataFrame) -> DataFrame:
     """Distinct valid ids with their latest record timestamp."""
-    return valid_events(topic).groupBy("id").agg(F.max("timestamp").alias("last_seen"))
+    return text_events(topic).groupBy("id").agg(F.max("timestamp").alias("last_seen"))

@@ -1,5 +1,6 @@
 """Cases on made-up rows: global ranks, batch models, polling restarts, feed pairs and malformed records."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 from newsflow.functions.ordering import global_rank
 from newsflow.operators.classify import BatchModel, classify
 from newsflow.operators.listing import events_to_topic_records, feed_overlap, first_seen_events, parse_pages
+from newsflow.operators import topic as topic_jobs
 from newsflow.operators.topic import parse_events, quarantine_reasons
 from newsflow.sources import listing_poll
 
+T0 = dt.datetime(2026, 2, 2, 10)
+
 
 def test_global_ranks_have_no_gaps_or_repeats_when_bounds_are_sampled_thinly(spark):
     key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
@@ -82,3 +86,18 @@ def test_text_after_an_object_makes_a_record_invalid(spark):
     assert {r.offset: r.reason for r in quarantine_reasons(topic).collect()} == {
         1: "not_json", 2: "not_json", 3: "not_json", 5: "not_json", 6: "not_json", 7: "null_value"}
     assert {r.offset for r in parse_events(topic).filter("id is not null").collect()} == {0, 4}
+
+
+def test_jobs_that_want_string_ids_pass_over_numbers(spark):
+    values = ['{"id":5,"author":"x","created_utc":3600}', '{"id":"5","author":"x","created_utc":3600}', '{"id":"a","author":7,"created_utc":"x"}',
+              '{"id":"1e5","author":"true","created_utc":0} ', '{"id":{"id":"b"},"author":"x"}', '{"id":true}', '{"id":"c","created_utc":1} x', '{"author":"x"}']
+    topic = spark.createDataFrame(
+        [(bytearray(b"key"), bytearray(v.encode()), 0, i, T0) for i, v in enumerate(values)],
+        "key binary, value binary, partition int, offset long, timestamp timestamp")
+    assert [r.offset for r in topic_jobs.text_events(topic).orderBy("offset").collect()] == [1, 2, 3]
+    assert [r.offset for r in topic_jobs.text_events(topic, "author").orderBy("offset").collect()] == [1, 3]
+    assert sorted(r.id for r in topic_jobs.topic_ids(topic).collect()) == ["1e5", "5", "a"]
+    assert sum(r.posts for r in topic_jobs.posting_hour_heatmap(topic).collect()) == 2
+    assert topic_jobs.ingest_lag_quantiles(topic).first().records == 3
+    assert topic_jobs.topic_integrity(topic).first().key_mismatch == 3
+    assert {r.author: r.posts for r in topic_jobs.top_authors(topic).collect()} == {"x": 1, "true": 1}
