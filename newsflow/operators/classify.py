@@ -15,7 +15,8 @@ Backends:
 * :class:`RemoteModel` -- POSTs ``{"text": ...}`` to a scoring endpoint with one
   HTTP session per partition (``mapInPandas``), parsing replies with the client's
   fallbacks; a transport can be injected.
-* MLlib pipelines -- see :mod:`newsflow.operators.evaluate`.
+* :class:`PipelineClassifier` -- a fitted MLlib pipeline, such as those of
+  :mod:`newsflow.operators.evaluate`.
 """
 
 from __future__ import annotations
@@ -108,6 +109,25 @@ class BatchModel:
         return score.asNondeterministic()(text)
 
 
+class PipelineClassifier:
+    """A fitted MLlib pipeline that reads ``title`` and predicts 1 for fake headlines."""
+
+    def __init__(self, pipeline):
+        self.pipeline = pipeline
+
+    def classify(self, df: DataFrame, text_col: str, label_col: str, confidence_col: str) -> DataFrame:
+        """``df`` with the predicted label and its probability; blank texts are UNKNOWN."""
+        from pyspark.ml.functions import vector_to_array
+
+        # The rows travel in one struct, so their columns can't clash with those of the pipeline.
+        rows = df.select(F.struct(*df.columns).alias("row"), tx.strip_ws(F.coalesce(F.col(text_col), F.lit(""))).alias("title"))
+        label = F.when(F.col("prediction") == 1, F.lit("LABEL_1")).otherwise(F.lit("LABEL_0"))
+        found = F.when(F.length("title") == 0, prediction(UNKNOWN, 0.0)).otherwise(
+            prediction(label, F.array_max(vector_to_array("probability"))))
+        return self.pipeline.transform(rows).select("row", found.alias("found")).select(
+            "row.*", F.col("found.label").alias(label_col), F.col("found.confidence").alias(confidence_col))
+
+
 def _score_batch(predict, texts: pd.Series) -> pd.DataFrame:
     labels = [UNKNOWN] * len(texts)
     confs = [0.0] * len(texts)
@@ -138,7 +158,7 @@ def classify(
     """Add the model's label and confidence for ``text_col`` (stripped) to every row."""
     stripped = tx.strip_ws(F.coalesce(F.col(text_col), F.lit("")))
     blank = F.length(stripped) == 0
-    if isinstance(model, RemoteModel):
+    if isinstance(model, (RemoteModel, PipelineClassifier)):
         return model.classify(df, text_col, label_col, confidence_col)
     pred = F.when(blank, prediction(UNKNOWN, 0.0)).otherwise(model.predict(stripped))
     return df.withColumn("_pred", pred).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,3 +157,38 @@ def score_with_pipeline(model, rows: DataFrame) -> DataFrame:
         F.when(p_fake > 0.5, F.lit("FAKE")).otherwise(F.lit("REAL")).alias("predicted"),
         p_fake.alias("p_fake"),
     )
+
+
+class Comparison(NamedTuple):
+    """Shares of unseen verdicts that the stored and the new labels agree with; None without such verdicts."""
+
+    test_rows: int
+    current_accuracy: float | None
+    new_accuracy: float | None
+
+    @property
+    def is_better(self) -> bool:
+        return self.new_accuracy is not None and self.new_accuracy > self.current_accuracy
+
+
+def retrain(view: DataFrame, labels: DataFrame, holdout_mod: int = 5):
+    """Fit a new headline model and compare it with the store's labels: ``(model, Comparison)``.
+
+    Verdicts with ``label_id % holdout_mod == 0`` on posts that the store calls FAKE or
+    REAL are the test. The model learns from all others, but for those on a tested post.
+    """
+    judged = training_rows(labels).join(usable_verdicts(labels).select("label_id", "post_id"), "label_id")
+    stored = view.filter(F.col("prediction_label").isin("FAKE", "REAL")).select(F.col("id").alias("post_id"), "prediction_label")
+    test = judged.filter(F.col("label_id") % holdout_mod == 0).join(stored, "post_id").cache()
+    try:
+        seen = test.select("post_id").distinct()
+        taught = judged.join(test.select("label_id"), "label_id", "left_anti").join(seen, "post_id", "left_anti")
+        if test.isEmpty() or taught.isEmpty():
+            return None, Comparison(test.count(), None, None)
+        model = headline_pipeline().fit(taught.select("title", "label"))
+        agree = (F.col("prediction_label") == "FAKE") == (F.col("label") == 1)
+        found = model.transform(test).agg(
+            F.count(F.lit(1)), F.avg(agree.cast("int")), F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()
+        return model, Comparison(*found)
+    finally:
+        test.unpersist()

@@ -25,6 +25,7 @@ from newsflow.operators import topic as tp
 from newsflow.session import new_work_dir, prepare
 from newsflow.sources import tables
 from newsflow.sources.keyed_store import ROW_COLUMNS, KeyedStore
+from newsflow.sources.model_registry import ModelRegistry
 from newsflow.streaming import jobs
 from newsflow.streaming.sources import file_stream
 
@@ -526,6 +527,16 @@ def fit_headline_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return ev.fit_and_score_headlines(tables.headline_labels(spark, folder), model_path=model_dir)
 
 
+def retrain_and_promote_classifier(spark: SparkSession, folder: str, registry: ModelRegistry | None = None) -> DataFrame:
+    """Fit a new headline model on the verdicts and make it current in ``registry`` if it beats the store's predictions."""
+    registry = registry or ModelRegistry(spark, new_work_dir(prepare(spark), "headline-models"))
+    model, found = ev.retrain(_view(spark, folder, ["prediction_label"]), tables.headline_labels(spark, folder))
+    if found.is_better:
+        registry.adopt(registry.save(model), **found._asdict())
+    return spark.createDataFrame(
+        [(*found, found.is_better)], "test_rows bigint, current_accuracy double, new_accuracy double, adopted boolean")
+
+
 # ---------------------------------------------------------------- headline text
 
 def title_token_counts_by_label(spark: SparkSession, folder: str, min_posts: int = 1) -> DataFrame:
