@@ -68,18 +68,28 @@ def parse_events(topic: DataFrame) -> DataFrame:
     )
 
 
+def _events(topic: DataFrame, schema: T.StructType, *strings: str) -> DataFrame:
+    """Parsed records with a non-empty id, where the fields ``strings`` are JSON strings."""
+    text = value_text()
+
+    def wanted(e: Column) -> Column:
+        ok = F.length(e["id"]) > 0
+        for field in strings:
+            ok = ok & is_json_string(e[field], text, field)
+        return ok
+
+    # Filtered inside the array and then unpacked, each value is parsed once.
+    return topic.select("partition", "offset", "timestamp", "key", F.inline(F.filter(F.array(event_of(text, schema)), wanted)))
+
+
 def valid_events(topic: DataFrame) -> DataFrame:
     """Parsed records whose id is present and not ''."""
-    return parse_events(topic).filter(F.length("id") > 0)
+    return _events(topic, EVENT_TEXT)
 
 
 def text_events(topic: DataFrame, *strings: str) -> DataFrame:
     """Parsed records with a non-empty id, where the id and the fields ``strings`` are JSON strings."""
-    e = event_of(value_text(), EVENT_TEXT)
-    events = topic.select("partition", "offset", "timestamp", value_text().alias("text"), *[e[f].alias(f) for f in EVENT_FIELDS])
-    for field in ("id", *strings):
-        events = events.filter(is_json_string(F.col(field), F.col("text"), field))
-    return events.filter(F.length("id") > 0).drop("text")
+    return _events(topic, EVENT_TEXT, "id", *strings)
 
 
 def topic_order() -> Column:
@@ -188,16 +198,14 @@ def hourly_first_seen_counts(topic: DataFrame, lateness_hours: float = 24.0) ->
     )
 
 
-def numeric_created(topic: DataFrame) -> DataFrame:
-    """Valid records with created_utc parsed as a JSON number (null otherwise), and their ``text``."""
-    e = event_of(value_text(), EVENT_NUMERIC_CREATED)
-    return topic.select("partition", "offset", "timestamp", e["id"].alias("id"), e["created_utc"].alias("created_utc"), value_text().alias("text")) \
-        .filter(F.length("id") > 0)
+def numeric_created(topic: DataFrame, *strings: str) -> DataFrame:
+    """Records with an id and a numeric created_utc, where the fields ``strings`` are JSON strings."""
+    return _events(topic, EVENT_NUMERIC_CREATED, *strings).filter(F.col("created_utc").isNotNull())
 
 
 def ingest_lag_quantiles(topic: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per UTC day: records with a numeric creation time and approximate p50/p90/p99 of their lag."""
-    r = numeric_created(topic).filter(F.col("created_utc").isNotNull())
+    r = numeric_created(topic)
     lag = F.unix_micros("timestamp") / F.lit(1_000_000.0) - F.col("created_utc")
     r = r.select(tx.utc_day("timestamp").alias("day"), lag.alias("lag"))
     q = r.groupBy("day").agg(
@@ -262,7 +270,7 @@ def community_daily_rank(topic: DataFrame) -> DataFrame:
 
 def posting_hour_heatmap(topic: DataFrame) -> DataFrame:
     """Distinct published posts by weekday (1 = Monday) and UTC hour of creation."""
-    r = numeric_created(topic).filter(F.col("created_utc").isNotNull() & is_json_string(F.col("id"), F.col("text"), "id"))
+    r = numeric_created(topic, "id")
     first = r.groupBy("id").agg(F.min_by("created_utc", topic_order()).alias("created_utc"))
     ts = F.timestamp_seconds("created_utc")
     out = first.select((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"))
