@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,8 @@ COORDINATES, BAND = 256, 8
 #: Coordinates that must agree before passages are compared: three standard errors below the similarity asked for.
 AGREEING = round(COORDINATES * (SIMILARITY - 3 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5))
 
-#: Members of a group, and bytes of their passages, that are compared in one task at once.
-BLOCK_ROWS, BLOCK_BYTES = 4096, 32 << 20
+#: Bytes of passages that are compared in one task at once, and what a text counts for at least: 4096 texts make a block.
+BLOCK_BYTES, LEAST_LOAD = 32 << 20, 8 << 10
 
 NOT_WORD = re.compile(r"[\W_]+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -205,19 +205,56 @@ def links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield links(pa.Table.from_batches(held))
 
 
-def links_between(members: DataFrame, blocks: DataFrame, carried: DataFrame) -> DataFrame:
-    """``src, dst``: links between the ``members`` (``id, part``) of each part, by what ``carried`` holds for every id.
-
-    A large part is dealt into as many blocks as ``blocks`` (``part, blocks``)
-    says, and every two blocks meet in a task of their own.
-    """
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = members.join(blocks, "part").select("id", "part", own.alias("own"), other.alias("other")) \
-        .select("id", F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+def links_within(dealt: DataFrame, carried: DataFrame) -> DataFrame:
+    """``src, dst``: links between the rows of ``dealt`` (``id, group``) that share a group, by what ``carried`` holds for every id."""
     rows = dealt.join(carried, "id").select("group", "id", *[c for c in carried.columns if c != "id"])
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(links_in_groups, "src long, dst long").distinct()
 
 
+def links_between(members: DataFrame, carried: DataFrame) -> DataFrame:
+    """``src, dst``: links that connect the ``members`` (``id, part, load``) of each part as all links between them would.
+
+    A part of more than :data:`BLOCK_BYTES` is dealt into blocks, twice and at
+    random, so that a large group of copies hangs together after each member
+    has been in two blocks. What then is still apart from the part's largest
+    group meets all of the part, block by block; members of the largest group
+    don't meet again, except beside those.
+    """
+    def blocks(load: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(load / BLOCK_BYTES)).cast("int")
+
+    def block(salt: Column | int, n: Column | str) -> Column:
+        return F.pmod(F.xxhash64("id", "part", F.lit(salt) if isinstance(salt, int) else salt), n).cast("int")
+
+    sizes = members.groupBy("part").agg(F.count(F.lit(1)).alias("n"), blocks(F.sum("load")).alias("blocks"))
+    sizes = written(sizes.filter("n > 1").select("part", "blocks"), "shared-parts")
+    deals = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    dealt = members.join(sizes, "part").select("id", "part", "blocks", deals.alias("deal")) \
+        .select("id", F.xxhash64("part", "deal", block(F.col("deal"), F.col("blocks"))).alias("group"))
+    links = links_within(dealt, carried)
+    large = sizes.filter("blocks > 1").select("part")
+    if large.isEmpty():
+        return links
+
+    found = connected_components(written(links, "links-in-blocks"))
+    placed = members.join(large, "part").join(found.withColumnRenamed("node", "id"), "id", "left") \
+        .select("id", "part", "load", F.coalesce("component", "id").alias("component"))
+    placed = written(placed, "large-parts")
+    # Whole numbers add up to the same in any order, so a task that runs again deals as before.
+    largest = placed.groupBy("part", "component").agg(F.sum("load").alias("load")).groupBy("part").agg(
+        F.max_by("component", F.struct("load", "component")).alias("largest"), F.count(F.lit(1)).alias("n"),
+        blocks(F.max("load")).alias("inner"), blocks(F.sum("load") - F.max("load")).alias("outer")).filter("n > 1")
+
+    def meetings(kind: int, n: str, pair) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(n) - 1), lambda other: F.xxhash64("part", F.lit(kind), *pair(other)))
+
+    own_inner, own_outer = block(2, F.col("inner")), block(2, F.col("outer"))
+    groups_of = F.when(F.col("component") == F.col("largest"), meetings(2, "outer", lambda x: (own_inner, x))).otherwise(F.concat(
+        meetings(2, "inner", lambda x: (x, own_outer)), meetings(3, "outer", lambda x: (F.least(own_outer, x), F.greatest(own_outer, x)))))
+    apart = placed.join(largest, "part").select("id", F.explode(groups_of).alias("group"))
+    return found.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(links_within(apart, carried))
+
+
 def text_key():
     """Equal texts share it; rows without a text have one by their id."""
     return F.coalesce(F.when(F.col("text").isNotNull(), F.xxhash64("text", F.length("text"))), F.xxhash64("doc_id", F.lit("no text")))
@@ -240,18 +277,15 @@ def groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     classes = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min(F.struct("signed.sketch", "signed.bands")).alias("signed"))
     classes = written(classes, "text-classes")
     sketches = classes.select(F.col("key").alias("id"), "signed.sketch")
-    bands = classes.select(F.col("key").alias("id"), F.explode("signed.bands").alias("part"))
-    shared = bands.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1") \
-        .select("part", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    near = connected_components(written(links_between(bands, shared, sketches), "near-signatures"))
+    bands = classes.select(F.col("key").alias("id"), F.explode("signed.bands").alias("part"), F.lit(LEAST_LOAD).cast("long").alias("load"))
+    near = connected_components(written(links_between(bands, sketches), "near-signatures"))
     # All near copies of a text are among those that chains of near signatures connect with it, so each text's passages travel once.
     members = written(near.select(F.col("node").alias("id"), F.col("component").alias("part")), "candidates")
     wanted = classes.select("key", "first_id").join(members, F.col("key") == F.col("id"), "left_semi")
     sets = first_rows(docs.select("doc_id", "text"), wanted).select(F.col("_key").alias("id"), passage_set("text").alias("passages"))
     sets = written(sets, "passages")
-    sizes = members.join(sets.select("id", F.length("passages").alias("size")), "id").groupBy("part").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    found = connected_components(written(links_between(members, sizes, sketches.join(sets, "id")), "links"))
+    members = members.join(sets.select("id", F.greatest(F.length("passages"), F.lit(LEAST_LOAD)).cast("long").alias("load")), "id")
+    found = connected_components(written(links_between(members, sketches.join(sets, "id")), "links"))
     joined = classes.select("key", "first_id").join(found, F.col("key") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "key"))
     joined = written(joined.select("key", "first_id", "component"), "components")
