@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions import text as tx
+from newsflow.operators.id_filter import id_filter, with_may_hold
 
 PERMALINK_BASE = "https://www.reddit.com"
 EVENT_SOURCE = "reddit"
@@ -473,5 +474,15 @@ def approx_distinct_posts_per_feed_day(pages: DataFrame, rsd: float = 0.01) -> D
 
 
 def anti_join_seen_ids(events: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """First-seen events whose id is not among ``seen_ids`` (column ``id``), exact match."""
-    return events.join(seen_ids, "id", "left_anti")
+    """First-seen events whose id is not among ``seen_ids`` (column ``id``), exact match.
+
+    The history of seen ids grows without end while a load's events don't, so a
+    filter of fixed size over the events' ids goes through the history where it
+    is read. Only seen ids that an event may have are shuffled and joined.
+    """
+    from newsflow.session import work_root
+
+    work_root(events.sparkSession)
+    events = events.checkpoint()  # the filter and the join read them
+    asked = with_may_hold(seen_ids, id_filter(events)).filter("may_hold").select("id")
+    return events.join(asked, "id", "left_anti")

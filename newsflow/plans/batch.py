@@ -93,10 +93,9 @@ def new_posts_per_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
 def anti_join_seen_ids(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen posts of the landed pages that the topic has not published yet."""
-    events = ls.first_seen_events(_pages(spark, folder))
-    seen = tables.news_topic(spark, folder).filter(F.col("key").isNotNull()) \
-        .select(F.col("key").cast("string").alias("id")).distinct()
-    return ls.anti_join_seen_ids(events, seen).select("id", "fetch_seq", "pos", "feed_url")
+    events = ls.first_seen_events(_pages(spark, folder)).select("id", "fetch_seq", "pos", "feed_url")
+    seen = tables.news_topic(spark, folder).filter(F.col("key").isNotNull()).select(F.col("key").cast("string").alias("id"))
+    return ls.anti_join_seen_ids(events, seen)
 
 
 def fetch_status_by_feed_hour(spark: SparkSession, folder: str) -> DataFrame:
