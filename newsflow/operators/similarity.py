@@ -83,14 +83,17 @@ def _similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     )
     ordered = ranked.groupBy("set_id", "n").agg(F.array_sort(F.collect_list("o")).alias("ord"))
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)).cast("int") + 1
+    # `left` counts a set's tokens from the shared one on.
     prefixes = ordered.select(
-        "set_id", "n", F.explode(F.slice("ord", 1, prefix_len)).alias("p")
-    ).select("set_id", "n", F.col("p.token").alias("token"))
-    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "token")
-    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "token")
+        "set_id", "n", F.posexplode(F.slice("ord", 1, prefix_len)).alias("pos", "p")
+    ).select("set_id", "n", F.col("p.token").alias("token"), (F.col("n") - F.col("pos")).alias("left"))
+    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"), "token")
+    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), "token")
+    # At the first token that two sets share, all others they share are still to come, so similar sets have enough tokens left there.
     cand = a.join(b, "token").filter(
         (F.col("set_a") < F.col("set_b"))
         & (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
+        & (F.least("left_a", "left_b") * F.lit(1 + threshold) >= (F.col("n_a") + F.col("n_b")) * F.lit(threshold) - F.lit(1e-9))
     ).select("set_a", "set_b").distinct()
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("toks").alias("t_a"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("toks").alias("t_b"))
@@ -185,7 +188,11 @@ def topic_clusters(view: DataFrame, k: int = 8, seed: int = 7, top_terms: int =
     from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
     from pyspark.sql.window import Window
 
-    docs = view.select("id", "title", "prediction_label").filter(F.length(tx.strip_ws("title")) > 0)
+    from newsflow.session import work_root
+
+    work_root(view.sparkSession)
+    # Every pass of the fit reads the headlines.
+    docs = view.select("id", "title", "prediction_label").filter(F.length(tx.strip_ws("title")) > 0).checkpoint()
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="tokens", pattern=tx.TOKEN_RE, gaps=False, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),

@@ -10,6 +10,10 @@ task before the shuffle on ``row_key``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,6 +141,21 @@ def store_row_count(puts: DataFrame) -> DataFrame:
     return n.select("row_count", (F.col("row_count") == 0).alias("is_empty"))
 
 
+def first_keys(puts: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` distinct values of ``row_key`` in unsigned byte order. No task passes on more than ``n``."""
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            keys = batch.column(0)
+            keys = pc.unique(keys if held is None else pa.concat_arrays([held, keys]))
+            held = keys.take(pc.array_sort_indices(keys, null_placement="at_start")[:n])
+        if held is not None:
+            yield pa.RecordBatch.from_arrays([held], ["row_key"])
+
+    return puts.select("row_key").mapInArrow(least, "row_key binary").distinct().orderBy("row_key").limit(n)
+
+
 def first_n_by_key(puts: DataFrame, n: int = 300) -> DataFrame:
     """The first n row keys in unsigned byte order, with their normalised label and confidence.
 
@@ -145,7 +164,7 @@ def first_n_by_key(puts: DataFrame, n: int = 300) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    keys = puts.select("row_key").distinct().orderBy("row_key").limit(n)
+    keys = first_keys(puts, n)
     ranked = keys.withColumn("key_rank", F.row_number().over(Window.orderBy("row_key")).cast("int"))
     chosen = puts.join(F.broadcast(keys), "row_key", "left_semi")
     v = store_view(chosen, ["prediction_label", "prediction_confidence"])
