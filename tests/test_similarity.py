@@ -76,3 +76,11 @@ def test_repost_clusters_match_union_find(spark):
     want = {i: (min(m), len(m)) for m in comps.values() if len(m) >= 2 for i in m}
     got = {r.id: (r.cluster_id, r.cluster_size) for r in sim.repost_clusters(df).collect()}
     assert got == want
+
+
+def test_unlike_headlines_of_common_words_hardly_meet(spark):
+    # Made-up headlines: 12 of 40 words each, so that nearly all share some words and hardly any are alike.
+    rng = random.Random(5)
+    titles = [(f"id{i:04d}", " ".join(f"w{w}" for w in rng.sample(range(40), 12))) for i in range(1500)]
+    sets, _ = sim.token_sets(spark.createDataFrame(titles, "id string, title string"))
+    assert sim.candidate_pairs(sets, 0.8).count() < 10 * len(titles)
