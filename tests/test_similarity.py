@@ -84,3 +84,16 @@ def test_unlike_headlines_of_common_words_hardly_meet(spark):
     titles = [(f"id{i:04d}", " ".join(f"w{w}" for w in rng.sample(range(40), 12))) for i in range(1500)]
     sets, _ = sim.token_sets(spark.createDataFrame(titles, "id string, title string"))
     assert sim.candidate_pairs(sets, 0.8).count() < 10 * len(titles)
+
+
+def test_long_and_short_headlines_match_brute_force_at_any_threshold(spark):
+    # Made-up headlines of 3 to 110 words, each with copies that lack or add some.
+    rng = random.Random(7)
+    rows = []
+    for size in (3, 4, 5, 9, 10, 23, 26, 46, 52, 92, 110):
+        words = [f"w{w}" for w in rng.sample(range(150), size)]
+        for _ in range(5):
+            rows.append((f"id{len(rows):03d}", " ".join(words[rng.randint(0, size // 6):] + [f"x{i}" for i in range(rng.randint(0, size // 8))])))
+    df = spark.createDataFrame(rows, "id string, title string")
+    for threshold in (0.8, 0.9):
+        assert {(r.id_a, r.id_b) for r in sim.near_duplicate_pairs(df, threshold).collect()} == set(brute_pairs(rows, threshold))
