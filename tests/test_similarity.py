@@ -97,3 +97,16 @@ def test_long_and_short_headlines_match_brute_force_at_any_threshold(spark):
     df = spark.createDataFrame(rows, "id string, title string")
     for threshold in (0.8, 0.9):
         assert {(r.id_a, r.id_b) for r in sim.near_duplicate_pairs(df, threshold).collect()} == set(brute_pairs(rows, threshold))
+
+
+def test_edges_are_found_once_for_both_directions(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            found.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string").mapInArrow(count, "src string, dst string")
+    assert {tuple(r) for r in sim.connected_components(edges).collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "x")}
+    assert found.value == 3
