@@ -39,6 +39,9 @@ AGREEING = round(COORDINATES * (SIMILARITY - 3 * (SIMILARITY * (1 - SIMILARITY)
 #: Bytes of passages that are compared in one task at once, and what a text counts for at least: 4096 texts make a block.
 BLOCK_BYTES, LEAST_LOAD = 32 << 20, 8 << 10
 
+#: Bytes of text whose passages a task hashes at once. Passages and darts take many times as much memory.
+PART_BYTES = 2 << 20
+
 NOT_WORD = re.compile(r"[\W_]+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,7 +117,7 @@ def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     kind = pa.struct([("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
     for texts in batches:
         rows = []
-        for part in text_slices(texts, 4 << 20):
+        for part in text_slices(texts, PART_BYTES):
             values, worded = signatures(part)
             bands = np.zeros((len(part), COORDINATES // BAND), np.uint64) + np.arange(COORDINATES // BAND, dtype=np.uint64)
             for k in range(BAND):
@@ -129,7 +132,7 @@ def passage_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The sorted hashes of each text's passages, eight bytes each."""
     for texts in batches:
         rows = []
-        for part in text_slices(texts, 4 << 20):
+        for part in text_slices(texts, PART_BYTES):
             owner, found = passages(part)
             found = found[np.lexsort((found, owner))]
             ends = np.cumsum(np.bincount(owner, minlength=len(part)))

@@ -24,14 +24,14 @@ from pyspark.sql import types as T
 from newsflow.llm.chunks import distinct_chunks
 from newsflow.llm.tables import text_slices, written
 
-#: Tokens that one packing task places.
-TASK_TOKENS = 64 << 20
+#: Tokens that one packing task places. It sorts their ids in memory, four bytes each.
+TASK_TOKENS = 16 << 20
 
 #: Sequences a packing task holds open. Sequences are half full on average at least, so a task of 2048 tokens a sequence never needs more.
 OPEN_SEQUENCES = 65_536
 
 #: Words whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: How byte-level vocabularies split text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -35,8 +35,8 @@ LENGTH, ANCHOR = 100, 56
 #: Bytes of text hashed at once, small enough for the processor's cache.
 PART_BYTES = 256 << 10
 
-#: Suffixes that a task gathers before it passes them on.
-BATCH = 2_000_000
+#: Rows that a task gathers before it passes them on. Each takes about 40 bytes, and as many again while they are sorted.
+BATCH = 200_000
 
 #: A random number for each byte, and the base of the polynomial that makes a hash of them.
 BYTES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
@@ -164,7 +164,8 @@ def first_seen(batches: Iterator[pa.RecordBatch], find: Callable) -> Iterator[pa
     ``find`` takes texts and the row numbers they have in the batch. Of an
     anchor with many surroundings only two are passed on to be compared with
     other tasks; that is enough to tell all tasks to look at its passages
-    singly, and no anchor, however common, gathers more than two rows a task.
+    singly, and no anchor, however common, adds more than two rows to each
+    :data:`BATCH` that a task gathers.
     """
     levels, before, held, n = Levels(), None, [], 0
 

@@ -30,6 +30,9 @@ from newsflow.llm.tables import text_slices, written
 #: Labelled rows that the regression is fitted on at most. The character model takes all documents.
 SAMPLE = 20_000
 
+#: Bytes of text that a task splits into words at once. The words take many times as much memory.
+PART_BYTES = 512 << 10
+
 #: Letters that a digit or symbol can stand for.
 STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -247,7 +250,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         restorer, known, seen = Restorer(shared.value), {}, defaultdict(lambda: [0, 0])
         for batch in batches:
             toxic, at = batch.column(1).to_pylist(), 0
-            for part in text_slices(batch.column(0)):
+            for part in text_slices(batch.column(0), PART_BYTES):
                 for own in found_signs(part, restorer, known):
                     for sign in own:
                         seen[sign][toxic[at]] += 1
@@ -265,7 +268,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer, known = Restorer(shared.value), {}
         for texts in batches:
-            yield pa.array([sorted(place[s] for s in own) for part in text_slices(texts)
+            yield pa.array([sorted(place[s] for s in own) for part in text_slices(texts, PART_BYTES)
                             for own in found_signs(part, restorer, known, place)], pa.list_(pa.int32()))
 
     rows = Counter({(tuple(r.places), r.toxic): r.n for r in taught.select("toxic", places("text").alias("places"))
@@ -285,7 +288,7 @@ def score(text: Column | str, model: Model, docs: DataFrame) -> Column:
         weights, bias, triples = shared.value
         restorer, known = Restorer(triples), {}
         for texts in batches:
-            sums = [bias + sum(map(weights.__getitem__, sorted(own))) for part in text_slices(texts)
+            sums = [bias + sum(map(weights.__getitem__, sorted(own))) for part in text_slices(texts, PART_BYTES)
                     for own in found_signs(part, restorer, known, weights)]
             yield pa.array([1 / (1 + math.exp(-x)) if x > -700 else 0.0 for x in sums], pa.float64())
 

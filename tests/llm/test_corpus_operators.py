@@ -40,6 +40,13 @@ def test_packed_pieces_give_the_documents_back(spark):
         assert sum(n for _, n in own) <= 2048
 
 
+def test_no_packing_task_sorts_more_than_100_megabytes_of_ids(spark):
+    pieces = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(2048).cast("long").alias("length"))
+    tasks = packing.pack(pieces).groupBy(F.shiftright("sequence_id", 40)).agg(F.sum("length").alias("n"), F.countDistinct("sequence_id").alias("sequences")).collect()
+    assert sum(t.sequences for t in tasks) == 20_000
+    assert max(4 * t.n for t in tasks) <= 100_000_000
+
+
 def test_short_pieces_fill_what_long_ones_leave_free(spark):
     # 400 pairs of pieces fill a sequence each, but only 40 sequences may be open at once.
     pieces = [(i, n) for i in range(400) for n in (60, 40)]

@@ -1,7 +1,10 @@
 import hashlib
 import random
 
-from newsflow.llm.repeated_passages import LENGTH, repeat_report, without_repeats
+import numpy as np
+import pyarrow as pa
+
+from newsflow.llm.repeated_passages import LENGTH, by_anchor, repeat_report, without_repeats
 
 DOCS = "doc_id long, text string"
 
@@ -76,3 +79,16 @@ def test_texts_keep_their_rows_and_columns(spark):
 
 def test_empty_table(spark):
     assert repeat_report(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_task_passes_on_what_it_found_after_a_few_megabytes_of_text():
+    r, read = np.random.default_rng(1), []
+
+    def batches():
+        for i in range(40):
+            read.append(i)
+            text = r.integers(97, 123, 256 << 10, dtype=np.uint8).tobytes().decode()  # made up for the test
+            yield pa.record_batch({"doc_id": pa.array([i]), "text": pa.array([text]), "copy": pa.array([i])})
+
+    next(by_anchor(batches()))
+    assert len(read) < 30
