stream_viral_fake_alerts: parse each page body once

Symptom: The alert stream spends most of its CPU time on reading page bodies, far more than one pass over them takes.
Evidence: The filter for good pages was pushed below the parse, so the plan held from_json 10 times for each body; the job took 364 CPU seconds a GB on 2,818 pages (304 of them JVM CPU in tasks), and 488 task CPU seconds on 28,180 pages.
Fix: Sightings check for a good page where they list its children, which leaves one from_json in the plan; replies with an error status or no body are still filtered out at the scan.
Effect: at 1 GB of input CPU 692 -> 661 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2269 -> 1460 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 25.30 -> 24.79 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 718 -> 662 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -107,10 +107,14 @@ def good_pages(pages: DataFrame) -> DataFrame:
 
 
 def sightings(pages: DataFrame) -> DataFrame:
-    """One row per child of a good page: page columns, pos and the raw child fields."""
-    exploded = good_pages(pages).select(
+    """One row per child of a good page: page columns, pos and the raw child fields.
+
+    Pages are told apart where their children are listed. Spark would move a filter
+    on ``good`` below the parse, and parse each body again for every use in it.
+    """
+    exploded = pages.select(
         "fetch_seq", "feed_url", "fetched_at",
-        F.posexplode("children").alias("pos", "c"),
+        F.posexplode(F.when(F.col("good"), F.col("children"))).alias("pos", "c"),
     )
     return exploded.select(
         "fetch_seq", "feed_url", "fetched_at", F.col("pos").cast("int").alias("pos"),
